@@ -8,6 +8,8 @@ non-deterministic row numbering stays stable.
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,16 +19,23 @@ DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's reliable checkpoint folder; raises when none is set."""
+    """The session's reliable checkpoint folder.
+
+    Taken from the context, else from ``spark.checkpoint.dir``. A local-mode
+    session (driver and executors in one process) with neither gets a fresh
+    folder of its own; any other session must name a shared folder.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
+            )
+        configured = tempfile.mkdtemp(prefix="lexirank-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
