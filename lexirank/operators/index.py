@@ -13,7 +13,8 @@ reached exclusively through stop tokens need a vocabulary check, and those
 are lemmas of stop words: a set no larger than S. The postings job therefore
 never joins the corpus against the (possibly huge) vocabulary; it aggregates
 once by (doc_id, term), remembering whether a non-stop token contributed,
-and checks the few stop-only terms against a broadcast set no larger than S.
+writes those counts, and checks the few stop-only terms against a broadcast
+set no larger than S.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 
 from lexirank.functions import tokens, utc_date
 from lexirank.operators.lexicon import Lexicon
+from lexirank.session import stable
 
 POSTINGS_COLUMNS = ["doc_id", "term", "tf", "norm2"]
 
@@ -93,8 +95,8 @@ def restrict_to_vocabulary(counts: DataFrame, lex: Lexicon) -> DataFrame:
     """Keep the rows of ``counts`` whose term is in V (needs a has_content column).
 
     Terms outside V can only be lemmas of stop words; the ones that are in V
-    are found from the same aggregated rows (the exchange is reused) and
-    broadcast as a set no larger than S.
+    are found from the same rows and broadcast as a set no larger than S.
+    ``counts`` is read twice, so callers pass a materialized table.
     """
     stop_terms_in_v = (
         counts.filter("has_content")
@@ -117,7 +119,10 @@ def with_norms(postings: DataFrame) -> DataFrame:
 
 def build_postings(docs: DataFrame, lex: Lexicon) -> DataFrame:
     """The term-document matrix: doc_id, term, tf, norm2, one row per tf > 0 and term in V."""
-    kept = restrict_to_vocabulary(term_counts(docs, lex), lex)
+    # Written once, read by the vocabulary check and by the postings: the
+    # corpus is tokenized a single time.
+    counts = stable(term_counts(docs, lex))
+    kept = restrict_to_vocabulary(counts, lex)
     return with_norms(kept.select("doc_id", "term", "tf")).select(*POSTINGS_COLUMNS)
 
 
@@ -181,8 +186,8 @@ def running_term_count(docs: DataFrame, lex: Lexicon) -> DataFrame:
         .orderBy("pos")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    counted = occ.withColumn("n", F.count(F.lit(1)).over(so_far)).withColumn(
-        "has_content", ~F.col("is_stop")
+    counted = stable(
+        occ.withColumn("n", F.count(F.lit(1)).over(so_far)).withColumn("has_content", ~F.col("is_stop"))
     )
     kept = restrict_to_vocabulary(counted, lex)
     return kept.select("doc_id", "pos", "term", "n")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexirank.functions import lower_full, raw_words, strip_one_cr
-from lexirank.session import max_broadcast_rows, stable
+from lexirank.session import max_broadcast_rows
 
 DEFAULT_STOP_LISTS = ("es_base",)
 # Dictionaries in the order they are applied; later ones override earlier ones.
@@ -158,15 +158,16 @@ class Lexicon:
 
     @classmethod
     def build(cls, stop: DataFrame, lemmas: DataFrame) -> "Lexicon":
+        """Cache S and L (both are small next to the corpus) and check their sizes."""
         limit = max_broadcast_rows(stop.sparkSession)
-        s = stable(stop.select("word").distinct())
-        l_ = stable(lemmas.select("form", "lemma"))
+        s = stop.select("word").distinct().cache()
+        l_ = lemmas.select("form", "lemma").cache()
         s_small = s.count() <= limit
         l_small = l_.count() <= limit
         if not s_small:
             raise ValueError("stop list larger than the broadcast limit; raise lexirank.maxBroadcastRows")
         sub = l_.join(F.broadcast(s.withColumnRenamed("word", "form")), "form", "left_semi")
-        terms = stable(
+        terms = (
             s.join(F.broadcast(sub), s.word == sub.form, "left")
             .select(F.coalesce(F.col("lemma"), F.col("word")).alias("term"))
             .distinct()

@@ -9,6 +9,7 @@ non-deterministic row numbering stays stable.
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,9 +42,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def stable(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` into the checkpoint folder and cut its lineage."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialize ``df`` as a Parquet table in the checkpoint folder and read it back.
+
+    One computation (an RDD checkpoint computes its input twice unless it is
+    cached), and later scans of the table prune columns and push filters
+    down. The table lives in a fresh sub-folder, so concurrent jobs and
+    reruns never overwrite each other.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/lexirank-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def max_broadcast_rows(spark: SparkSession) -> int:
