@@ -63,22 +63,26 @@ def in_vocabulary(qvec: DataFrame, postings: DataFrame) -> DataFrame:
     return qvec.join(postings.select("term").distinct(), "term", "left_semi")
 
 
-def cosine_scores(postings: DataFrame, qvec: DataFrame) -> DataFrame:
+def cosine_scores(postings: DataFrame, qvec: DataFrame, features: bool = False) -> DataFrame:
     """qid, doc_id, score for every (query, document) pair sharing a term.
 
     ``qvec`` must already be restricted to V (see :func:`in_vocabulary`), so
-    terms outside V add nothing to the query norm.
+    terms outside V add nothing to the query norm. With ``features`` the
+    rows also carry dot, matched (query terms found), norm2 and qnorm2.
     """
     qv, _ = small_side(qvec.select("qid", "term", "weight"))
     qnorm = qv.groupBy("qid").agg(F.sum(F.col("weight") * F.col("weight")).alias("qnorm2"))
     dots = (
         postings.join(qv, "term")
         .groupBy("qid", "doc_id", "norm2")
-        .agg(F.sum(F.col("tf") * F.col("weight")).alias("dot"))
+        .agg(F.sum(F.col("tf") * F.col("weight")).alias("dot"), F.count(F.lit(1)).alias("matched"))
     )
     divisor = F.sqrt(F.col("norm2").cast("double") * F.col("qnorm2").cast("double"))
     score = F.when(divisor > 0, F.col("dot").cast("double") / divisor).otherwise(F.lit(0.0))
-    return dots.join(F.broadcast(qnorm), "qid").select("qid", "doc_id", score.alias("score"))
+    scored = dots.join(F.broadcast(qnorm), "qid").withColumn("score", score)
+    if features:
+        return scored.select("qid", "doc_id", "score", "dot", "matched", "norm2", "qnorm2")
+    return scored.select("qid", "doc_id", "score")
 
 
 def rank_hits(scores: DataFrame, k: int, keys: Sequence[str] = ("qid",)) -> DataFrame:
@@ -150,8 +154,12 @@ def query_keys(requests: DataFrame) -> DataFrame:
     return requests.withColumn("qmode", F.col("mode_norm")).withColumn("qkey", qkey)
 
 
-def search_requests(requests: DataFrame, postings: DataFrame, lex: Lexicon) -> DataFrame:
-    """request_id, rank, doc_id, score: top-k_eff hits of every normalized request."""
+def search_requests(requests: DataFrame, postings: DataFrame, lex: Lexicon, features: bool = False) -> DataFrame:
+    """request_id, rank, doc_id, score: top-k_eff hits of every normalized request.
+
+    With ``features`` each hit also carries the scoring features of
+    :func:`cosine_scores`.
+    """
     keyed = query_keys(requests).filter(F.col("qmode").isNotNull() & (F.col("k_eff") > 0))
     distinct = stable(
         keyed.groupBy("qmode", "qkey")
@@ -168,12 +176,13 @@ def search_requests(requests: DataFrame, postings: DataFrame, lex: Lexicon) -> D
         lex,
     )
     qvec = in_vocabulary(kw.unionByName(tx), postings)
-    hits = rank_hits(cosine_scores(postings, qvec), max_k)
+    hits = rank_hits(cosine_scores(postings, qvec, features), max_k)
     asked = keyed.join(distinct.select("qmode", "qkey", "qid"), ["qmode", "qkey"]).select(
         "request_id", "qid", "k_eff"
     )
+    extra = ["dot", "matched", "norm2", "qnorm2"] if features else []
     return (
         asked.join(hits, "qid")
         .filter(F.col("rank") <= F.col("k_eff"))
-        .select("request_id", "rank", "doc_id", "score")
+        .select("request_id", "rank", "doc_id", "score", *extra)
     )

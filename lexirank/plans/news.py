@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexirank.functions import is_blank
-from lexirank.operators import corpus, duplicates, edits, index, lexicon, requests, search, stats
+from lexirank.operators import corpus, duplicates, edits, index, learn, lexicon, requests, search, stats
 from lexirank.operators.lexicon import Lexicon
 from lexirank.session import stable
 from lexirank.sources import read_table
@@ -339,3 +339,48 @@ def apply_line_edits(spark: SparkSession, folder: str) -> DataFrame:
 
 def orphan_line_edits(spark: SparkSession, folder: str) -> DataFrame:
     return edits.orphan_edits(news_documents(spark, folder), read_table(spark, folder, "line_edits"))
+
+
+# --- models ------------------------------------------------------------------------
+
+
+def kmeans_line_clusters(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """doc_id, cluster: documents grouped by the direction of their term-count vectors."""
+    _, _, postings = news_index(spark, folder)
+    return learn.kmeans_clusters(postings, k)
+
+
+def topic_model_lines(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """doc_id, topic, mixture: each document's LDA topic mixture and its main topic."""
+    _, _, postings = news_index(spark, folder)
+    return learn.topic_mixtures(postings, k)[0]
+
+
+def learned_ranking_from_judgments(spark: SparkSession, folder: str) -> DataFrame:
+    """request_id, doc_id, rank, score, relevance, new_rank for every logged request's hits.
+
+    A gradient-boosted model learns the assessors' grades from the scoring
+    features of judged hits, then orders each request's hits by predicted
+    relevance (ties keep the cosine order).
+    """
+    judgments = read_table(spark, folder, "judgments")
+    docs, lex, postings = news_index(spark, folder)
+    reqs = stable(news_requests(spark, folder))
+    hits = stable(search.search_requests(reqs, postings, lex, features=True))
+    grades = requests.latest_grades(judgments).join(
+        docs.select("doc_id", "file_name", "line_no"), ["file_name", "line_no"]
+    ).select("request_id", "doc_id", "grade")
+    judged_hits = hits.join(grades.select("request_id").distinct(), "request_id", "left_semi")
+    # Examples: every judged pair (a judged line the search missed has zero
+    # scoring features) and every hit of a judged request (unjudged: grade 0).
+    examples = judged_hits.join(grades, ["request_id", "doc_id"], "full_outer").select(
+        "request_id",
+        "doc_id",
+        F.coalesce("grade", F.lit(0)).alias("grade"),
+        F.coalesce("rank", F.lit(1_000_000_000)).alias("rank"),
+        *[F.coalesce(c, F.lit(0)).alias(c) for c in ("score", "dot", "matched", "norm2", "qnorm2")],
+    )
+    if examples.limit(1).count() == 0:
+        return learn.cosine_order(hits)
+    model = learn.train_ranker(examples)
+    return learn.rerank(model, hits)
