@@ -8,6 +8,7 @@ than once.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from lexirank.functions import is_blank
 from lexirank.operators import corpus, duplicates, edits, index, learn, lexicon, requests, search, stats
 from lexirank.operators.lexicon import Lexicon
-from lexirank.session import stable
+from lexirank.session import checkpoint_dir, stable
 from lexirank.sources import read_table
 
 DEFAULT_JSON_STOP_FILE = "lexicon/stop_es.json"
@@ -241,8 +242,15 @@ def term_postings_lookup(spark: SparkSession, folder: str, term: str | None = No
 
 
 def incremental_index_update(spark: SparkSession, folder: str) -> DataFrame:
-    docs = stable(apply_line_edits(spark, folder))
-    return index.build_postings(docs, news_lexicon(spark, folder))
+    """The stored index after applying the edit log: only edited documents are re-tokenized."""
+    from lexirank.plans import pipelines
+
+    out = f"{checkpoint_dir(spark).rstrip('/')}/incremental-{uuid.uuid4().hex}"
+    docs = pipelines.ingest_corpus(spark, read_table(spark, folder, "news_lines"), f"{out}/corpus")
+    lex = news_lexicon(spark, folder)
+    pipelines.build_index(spark, docs, lex, f"{out}/index")
+    pipelines.apply_edit_batch(spark, docs, read_table(spark, folder, "line_edits"), out, "1", lex)
+    return spark.read.parquet(f"{out}/index/postings/v=after-1")
 
 
 # --- search ------------------------------------------------------------------------
