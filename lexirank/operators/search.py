@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from lexirank.functions import lower_full, raw_words
 from lexirank.operators.index import with_lemma
 from lexirank.operators.lexicon import Lexicon
-from lexirank.session import small_side, stable
+from lexirank.session import max_broadcast_rows, small_side, stable
 
 
 def keyword_query_vector(queries: DataFrame, terms_col: str = "terms") -> DataFrame:
@@ -50,27 +50,39 @@ def text_query_vector(queries: DataFrame, lex: Lexicon, text_col: str = "text")
     )
 
 
-def in_vocabulary(qvec: DataFrame, postings: DataFrame) -> DataFrame:
+def _lookup_side(df: DataFrame, known_rows: int | None) -> tuple[DataFrame, bool]:
+    """Broadcast ``df`` when its size is known (from the query itself) or checked to be small."""
+    if known_rows is not None and known_rows <= max_broadcast_rows(df.sparkSession):
+        return F.broadcast(df), True
+    return small_side(df)
+
+
+def in_vocabulary(qvec: DataFrame, postings: DataFrame, known_rows: int | None = None) -> DataFrame:
     """Keep query terms that are in V, i.e. that have at least one posting.
 
-    The distinct query terms are broadcast (after a size check) into a scan of
-    the postings, so the vocabulary itself is never shuffled.
+    The distinct query terms are broadcast (their number is known from the
+    query, or checked) into a scan of the postings, so the vocabulary itself
+    is never shuffled; the matched terms are no more than the query terms.
     """
-    needed, small = small_side(qvec.select("term").distinct())
+    needed, small = _lookup_side(qvec.select("term").distinct(), known_rows)
     if small:
         matched = postings.select("term").join(needed, "term", "left_semi").distinct()
-        return qvec.join(F.broadcast(stable(matched)), "term", "left_semi")
+        return qvec.join(F.broadcast(matched), "term", "left_semi")
     return qvec.join(postings.select("term").distinct(), "term", "left_semi")
 
 
-def cosine_scores(postings: DataFrame, qvec: DataFrame, features: bool = False) -> DataFrame:
+def cosine_scores(
+    postings: DataFrame, qvec: DataFrame, features: bool = False, known_rows: int | None = None
+) -> DataFrame:
     """qid, doc_id, score for every (query, document) pair sharing a term.
 
     ``qvec`` must already be restricted to V (see :func:`in_vocabulary`), so
     terms outside V add nothing to the query norm. With ``features`` the
     rows also carry dot, matched (query terms found), norm2 and qnorm2.
+    ``known_rows`` bounds the rows of ``qvec`` when the query is known on
+    the driver; otherwise its size is checked before it is broadcast.
     """
-    qv, _ = small_side(qvec.select("qid", "term", "weight"))
+    qv, _ = _lookup_side(qvec.select("qid", "term", "weight"), known_rows)
     qnorm = qv.groupBy("qid").agg(F.sum(F.col("weight") * F.col("weight")).alias("qnorm2"))
     dots = (
         postings.join(qv, "term")
@@ -100,16 +112,18 @@ def keyword_search(postings: DataFrame, terms: Sequence[str], k: int = 10) -> Da
     """rank, doc_id, score of the best ``k`` documents for one keyword list."""
     spark = postings.sparkSession
     queries = spark.createDataFrame([(0, list(terms))], "qid BIGINT, terms ARRAY<STRING>")
-    qvec = in_vocabulary(keyword_query_vector(queries), postings)
-    return rank_hits(cosine_scores(postings, qvec), k).select("rank", "doc_id", "score")
+    bound = len(terms)
+    qvec = in_vocabulary(keyword_query_vector(queries), postings, bound)
+    return rank_hits(cosine_scores(postings, qvec, known_rows=bound), k).select("rank", "doc_id", "score")
 
 
 def text_scores(postings: DataFrame, lex: Lexicon, query_text: str) -> DataFrame:
     """doc_id, score for the documents sharing a term with one free-text query."""
     spark = postings.sparkSession
     queries = spark.createDataFrame([(0, query_text)], "qid BIGINT, text STRING")
-    qvec = in_vocabulary(text_query_vector(queries, lex), postings)
-    return cosine_scores(postings, qvec).select("doc_id", "score")
+    bound = len(query_text or "")  # a piece has at least one character
+    qvec = in_vocabulary(text_query_vector(queries, lex), postings, bound)
+    return cosine_scores(postings, qvec, known_rows=bound).select("doc_id", "score")
 
 
 def score_all_documents(docs: DataFrame, scores: DataFrame) -> DataFrame:

@@ -273,7 +273,7 @@ def matrix_and_query_vector_export(spark: SparkSession, folder: str, query_text:
     query_text = default_text(spark, folder) if query_text is None else query_text
     _, lex, postings = news_index(spark, folder)
     q = spark.createDataFrame([(0, query_text)], "qid BIGINT, text STRING")
-    qvec = search.in_vocabulary(search.text_query_vector(q, lex), postings)
+    qvec = search.in_vocabulary(search.text_query_vector(q, lex), postings, len(query_text))
     doc_rows = postings.select(F.lit("doc").alias("kind"), "doc_id", "term", F.col("tf").alias("count"))
     query_rows = qvec.select(
         F.lit("query").alias("kind"), F.lit(None).cast("long").alias("doc_id"), "term", F.col("weight").alias("count")
