@@ -137,3 +137,82 @@ ranked AS (
 SELECT r.request_id, r.rank::BIGINT AS rank, r.doc_id, r.score
 FROM ranked r JOIN requests q USING (request_id) WHERE r.rank <= q.k_eff"""
 )
+
+FREE_TEXT_SCORING_SQL = (
+    "WITH" + _DOCS + "," + _LEXICON + "," + _INDEX + "," + _REQUESTS + r""",
+asked AS (
+  SELECT query_text FROM requests WHERE mode_norm = 'text'
+  GROUP BY query_text ORDER BY count(*) DESC, min(request_id) LIMIT 1
+),
+pieces AS (
+  SELECT lower(replace(unnest(regexp_extract_all(query_text, '[^\t-\r\x1c-\x1f\x85\p{Z}]+')), 'İ', 'i' || chr(775))) AS lp
+  FROM asked
+),
+qv AS (
+  SELECT coalesce(l.lemma, p.lp) AS term, count(*)::BIGINT AS weight
+  FROM pieces p LEFT JOIN lemmas l ON p.lp = l.form
+  GROUP BY 1 HAVING coalesce(l.lemma, p.lp) IN (SELECT term FROM vocab)
+),
+qn AS (SELECT sum(weight * weight)::DOUBLE AS qnorm2 FROM qv),
+dots AS (
+  SELECT p.doc_id, any_value(p.norm2) AS norm2, sum(p.tf * q.weight)::BIGINT AS dot
+  FROM postings p JOIN qv q USING (term) GROUP BY 1
+)
+SELECT d.doc_id, coalesce(t.dot::DOUBLE / sqrt(t.norm2::DOUBLE * qn.qnorm2), 0.0) AS score
+FROM docs d LEFT JOIN dots t USING (doc_id) LEFT JOIN qn ON true"""
+)
+
+DOCUMENT_FREQUENCY_SQL = (
+    "WITH" + _DOCS + "," + _LEXICON + "," + _INDEX + r"""
+SELECT term, count(*)::BIGINT AS df, sum(tf)::BIGINT AS cf FROM postings GROUP BY term"""
+)
+
+WORD_COUNT_PER_LINE_SQL = (
+    "WITH" + _DOCS + r"""
+SELECT doc_id, word, count(*)::BIGINT AS n
+FROM (SELECT doc_id, unnest(regexp_extract_all(text, '[^\t-\r\x1c-\x1f\x85\p{Z}]+')) AS word FROM docs)
+GROUP BY doc_id, word"""
+)
+
+DISTINCT_WORDS_SQL = (
+    "WITH" + _DOCS + r"""
+SELECT DISTINCT unnest(regexp_extract_all(text, '[^\t-\r\x1c-\x1f\x85\p{Z}]+')) AS word FROM docs"""
+)
+
+FIRST_LINES_SQL = "WITH" + _DOCS + "\nSELECT doc_id, file_name, line_no, text FROM docs WHERE doc_id < 2"
+
+FETCH_JUDGED_LINES_SQL = (
+    "WITH" + _DOCS + r"""
+SELECT d.doc_id, d.file_name, d.line_no, d.text, j.n::BIGINT AS n_judgments
+FROM docs d JOIN (SELECT file_name, line_no, count(*) AS n FROM judgments GROUP BY 1, 2) j
+USING (file_name, line_no)"""
+)
+
+JUDGMENT_DISAGREEMENTS_SQL = r"""
+SELECT request_id, file_name, line_no, count(*)::BIGINT AS n_judgments, min(grade) AS min_grade,
+       max(grade) AS max_grade, arg_max(grade, (epoch_us(judged_at) * 10 + grade)) AS latest_grade
+FROM judgments WHERE grade IS NOT NULL
+GROUP BY 1, 2, 3 HAVING count(DISTINCT grade) >= 2"""
+
+LEMMA_DICTIONARY_REJECTS_SQL = r"""
+SELECT dict_name, line_no, line FROM lemma_lines
+WHERE len(regexp_extract_all(line, '[^\t-\r\x1c-\x1f\x85\p{Z}]+')) = 1"""
+
+LEMMA_CHAINS_SQL = (
+    "WITH" + _LEXICON + r"""
+SELECT a.form, a.lemma, b.lemma AS next_lemma FROM lemmas a JOIN lemmas b ON a.lemma = b.form
+WHERE b.lemma <> a.lemma"""
+)
+
+POPULAR_QUERIES_SQL = (
+    "WITH" + _REQUESTS + r""",
+keyed AS (
+  SELECT request_id, mode_norm,
+         CASE WHEN mode_norm = 'terms' THEN array_to_string(terms, ' ')
+              ELSE array_to_string(regexp_extract_all(query_text, '[^\t-\r\x1c-\x1f\x85\p{Z}]+'), ' ') END AS query_key
+  FROM requests WHERE mode_norm IN ('terms', 'text')
+),
+counted AS (SELECT mode_norm, query_key, count(DISTINCT request_id)::BIGINT AS requests FROM keyed GROUP BY 1, 2)
+SELECT (row_number() OVER (ORDER BY requests DESC, mode_norm, query_key))::INTEGER AS rank, mode_norm, query_key, requests
+FROM counted ORDER BY rank LIMIT 100"""
+)

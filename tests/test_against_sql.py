@@ -16,6 +16,17 @@ CASES = [
     ("normalize_search_requests", news.normalize_search_requests, news_sql.NORMALIZE_SEARCH_REQUESTS_SQL),
     ("term_list_search", news.term_list_search, news_sql.TERM_LIST_SEARCH_SQL),
     ("search_log_batch", news.search_log_batch, news_sql.SEARCH_LOG_BATCH_SQL),
+    ("free_text_scoring", news.free_text_scoring, news_sql.FREE_TEXT_SCORING_SQL),
+    ("document_frequency", news.document_frequency, news_sql.DOCUMENT_FREQUENCY_SQL),
+    ("word_count_per_line", news.word_count_per_line, news_sql.WORD_COUNT_PER_LINE_SQL),
+    ("distinct_words", news.distinct_words, news_sql.DISTINCT_WORDS_SQL),
+    ("first_lines", news.first_lines, news_sql.FIRST_LINES_SQL),
+    ("fetch_judged_lines", news.fetch_judged_lines, news_sql.FETCH_JUDGED_LINES_SQL),
+    ("judgment_disagreements", news.judgment_disagreements, news_sql.JUDGMENT_DISAGREEMENTS_SQL),
+    ("lemma_dictionary_rejects", news.lemma_dictionary_rejects, news_sql.LEMMA_DICTIONARY_REJECTS_SQL),
+    ("lemma_chains", news.lemma_chains, news_sql.LEMMA_CHAINS_SQL),
+    ("popular_queries", news.popular_queries, news_sql.POPULAR_QUERIES_SQL),
+    ("benchmark_text_search", collection.benchmark_text_search, collection_sql.BENCHMARK_TEXT_SEARCH_SQL),
     ("documents_word_count", collection.documents_word_count, collection_sql.DOCUMENTS_WORD_COUNT_SQL),
     ("documents_term_search", collection.documents_term_search, collection_sql.DOCUMENTS_TERM_SEARCH_SQL),
 ]
