@@ -92,9 +92,14 @@ def quarantine(docs: DataFrame) -> DataFrame:
     return docs.filter(F.col("status") == "empty").select("file_name", "line_no", reason.alias("reason"))
 
 
+def take_first(df: DataFrame, n: int, order_by: Sequence[str]) -> DataFrame:
+    """The first ``n`` rows in the given order (a top-n, not a full sort)."""
+    return df.orderBy(*order_by).limit(n)
+
+
 def first_lines(docs: DataFrame, n: int = 2) -> DataFrame:
     """The n documents with the smallest doc_id (a top-n, not a full sort)."""
-    return docs.orderBy("doc_id").limit(n).select("doc_id", "file_name", "line_no", "text")
+    return take_first(docs, n, ["doc_id"]).select("doc_id", "file_name", "line_no", "text")
 
 
 def fetch_judged_lines(docs: DataFrame, judgments: DataFrame) -> DataFrame:

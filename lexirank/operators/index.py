@@ -24,13 +24,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexirank.functions import tokens, utc_date
+from lexirank.functions import lower_full, raw_words, tokens, utc_date
 from lexirank.operators.lexicon import Lexicon
 from lexirank.session import stable
 
 POSTINGS_COLUMNS = ["doc_id", "term", "tf", "norm2"]
 
 
+def lowercase(docs: DataFrame) -> DataFrame:
+    """The documents with their text lower-cased (full Unicode mapping, accents kept)."""
+    return docs.withColumn("text", lower_full(F.coalesce("text", F.lit(""))))
+
+
+def split_words(docs: DataFrame) -> DataFrame:
+    """doc_id, words: maximal runs of non-white-space characters, case and punctuation kept."""
+    return docs.select("doc_id", raw_words("text").alias("words"))
+
+
 def tokenize(docs: DataFrame) -> DataFrame:
     """doc_id, tokens: the lower-cased token sequence of each document."""
     return docs.select("doc_id", tokens("text").alias("tokens"))
@@ -65,6 +75,23 @@ def with_stop_flag(df: DataFrame, token_col: str, lex: Lexicon, out_col: str = "
     )
 
 
+def remove_stopwords(occurrences: DataFrame, lex: Lexicon, token_col: str = "token") -> DataFrame:
+    """Token occurrences whose surface form is not in S (repeats of other tokens kept)."""
+    return occurrences.join(
+        lex.stop_table().select(F.col("word").alias(token_col)), token_col, "left_anti"
+    )
+
+
+def build_vocabulary(docs: DataFrame, lex: Lexicon) -> DataFrame:
+    """V: the distinct lemmas of the tokens that are not stop words.
+
+    Each task emits a term once (partial aggregation), so frequent terms do
+    not concentrate rows in one task.
+    """
+    occ = remove_stopwords(docs.select(F.explode(tokens("text")).alias("token")), lex)
+    return with_lemma(occ, "token", lex, "term").select("term").distinct()
+
+
 def lemmatized_tokens(docs: DataFrame, lex: Lexicon) -> DataFrame:
     """doc_id, pos, token, lemma, is_stop for every token occurrence."""
     occ = token_occurrences(docs)

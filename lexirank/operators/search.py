@@ -97,12 +97,22 @@ def cosine_scores(
     return scored.select("qid", "doc_id", "score")
 
 
+def filter_matches(scores: DataFrame, min_score: float = 0.0) -> DataFrame:
+    """Scores strictly above ``min_score``."""
+    return scores.filter(F.col("score") > F.lit(min_score))
+
+
+def query_table(spark, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A small table of queries built from values on the driver (for example one keyword list)."""
+    return spark.createDataFrame(list(rows), schema)
+
+
 def rank_hits(scores: DataFrame, k: int, keys: Sequence[str] = ("qid",)) -> DataFrame:
     """Keep score > 0 and the ``k`` best per query: score rounded to 6 places
     descending, then doc_id ascending; adds rank from 1."""
     order = Window.partitionBy(*keys).orderBy(F.desc(F.round("score", 6)), F.asc("doc_id"))
     return (
-        scores.filter(F.col("score") > 0)
+        filter_matches(scores)
         .withColumn("rank", F.row_number().over(order).cast("long"))
         .filter(F.col("rank") <= F.lit(k))
     )
@@ -111,7 +121,7 @@ def rank_hits(scores: DataFrame, k: int, keys: Sequence[str] = ("qid",)) -> Data
 def keyword_search(postings: DataFrame, terms: Sequence[str], k: int = 10) -> DataFrame:
     """rank, doc_id, score of the best ``k`` documents for one keyword list."""
     spark = postings.sparkSession
-    queries = spark.createDataFrame([(0, list(terms))], "qid BIGINT, terms ARRAY<STRING>")
+    queries = query_table(spark, [(0, list(terms))], "qid BIGINT, terms ARRAY<STRING>")
     bound = len(terms)
     qvec = in_vocabulary(keyword_query_vector(queries), postings, bound)
     return rank_hits(cosine_scores(postings, qvec, known_rows=bound), k).select("rank", "doc_id", "score")
@@ -120,7 +130,7 @@ def keyword_search(postings: DataFrame, terms: Sequence[str], k: int = 10) -> Da
 def text_scores(postings: DataFrame, lex: Lexicon, query_text: str) -> DataFrame:
     """doc_id, score for the documents sharing a term with one free-text query."""
     spark = postings.sparkSession
-    queries = spark.createDataFrame([(0, query_text)], "qid BIGINT, text STRING")
+    queries = query_table(spark, [(0, query_text)], "qid BIGINT, text STRING")
     bound = len(query_text or "")  # a piece has at least one character
     qvec = in_vocabulary(text_query_vector(queries, lex), postings, bound)
     return cosine_scores(postings, qvec, known_rows=bound).select("doc_id", "score")

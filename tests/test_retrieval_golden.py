@@ -126,3 +126,19 @@ def test_more_like_this_excludes_the_source(golden):
     _, _, postings = golden
     hits = search.more_like_this(postings, 5).collect()
     assert [(r.doc_id, round(r.score, 6)) for r in hits] == [(6, 1.0)]
+
+
+def test_building_blocks(golden, spark):
+    docs, lex, postings = golden
+    assert sorted(r.term for r in index.build_vocabulary(docs, lex).collect()) == sorted(
+        r.term for r in index.vocabulary(postings).collect()
+    )
+    lowered = {r.doc_id: r.text for r in index.lowercase(docs).collect()}
+    assert lowered[5] == "naranja" and lowered[7] == "las niñas comen"
+    words = {r.doc_id: r.words for r in index.split_words(docs).collect()}
+    assert words[1] == ["Coches", "verdes,", "coche", "gris."] and words[2] == []
+    occ = index.remove_stopwords(index.token_occurrences(docs), lex)
+    assert sorted(r.token for r in occ.filter("doc_id = 0").collect()) == ["azul", "azul", "cielo", "mar"]
+    scores = spark.createDataFrame([(1, 0.0), (2, 0.5), (3, 0.2)], "doc_id BIGINT, score DOUBLE")
+    assert sorted(r.doc_id for r in search.filter_matches(scores).collect()) == [2, 3]
+    assert sorted(r.doc_id for r in search.filter_matches(scores, 0.2).collect()) == [2]
