@@ -39,7 +39,7 @@ def word_count_per_document(docs: DataFrame) -> DataFrame:
 
 
 def distinct_words(docs: DataFrame) -> DataFrame:
-    """word: the distinct raw words of the corpus."""
+    """word: the distinct raw words of the corpus (copies of a line add none, so no dedup is needed)."""
     return words(docs.select("text")).select("word").distinct()
 
 
@@ -48,14 +48,35 @@ def count_rows(df: DataFrame) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("n"))
 
 
-def outlet_statistics(docs: DataFrame) -> DataFrame:
-    """Per outlet: files, documents, words, tokens, empty_docs and share of documents."""
-    per_outlet = docs.groupBy("outlet").agg(
+def line_figures(news_lines: DataFrame) -> DataFrame:
+    """One row per distinct line with its small per-line figures, text left behind.
+
+    Figures are computed on every delivered row before deduplication, so only
+    keys and numbers are shuffled; copies are identical rows and give the
+    same figures.
+    """
+    figures = news_lines.select(
+        "file_name",
+        "line_no",
+        "outlet",
+        F.size(raw_words("text")).alias("words"),
+        F.size(tokens("text")).alias("tokens"),
+        is_blank("text").alias("blank"),
+    )
+    return figures.dropDuplicates(["file_name", "line_no"])
+
+
+def outlet_statistics(lines: DataFrame) -> DataFrame:
+    """Per outlet: files, documents, words, tokens, empty_docs and share of documents.
+
+    ``lines`` is the output of :func:`line_figures`.
+    """
+    per_outlet = lines.groupBy("outlet").agg(
         F.count_distinct("file_name").alias("files"),
         F.count(F.lit(1)).alias("documents"),
-        F.sum(F.size(raw_words("text"))).cast("long").alias("words"),
-        F.sum(F.size(tokens("text"))).cast("long").alias("tokens"),
-        F.sum(F.when(F.col("status") == "empty", 1).otherwise(0)).cast("long").alias("empty_docs"),
+        F.sum("words").cast("long").alias("words"),
+        F.sum("tokens").cast("long").alias("tokens"),
+        F.sum(F.when(F.col("blank"), 1).otherwise(0)).cast("long").alias("empty_docs"),
     )
     return per_outlet.withColumn("share", F.col("documents") / F.sum("documents").over(Window.partitionBy()))
 
@@ -128,29 +149,47 @@ def late_file_report(news_lines: DataFrame) -> DataFrame:
 
 
 def corpus_quality_report(news_lines: DataFrame) -> DataFrame:
-    """Per delivered file: rows, lines, redelivered, null/blank/CR/padded lines, max_chars, gap_free."""
-    per_line = news_lines.groupBy("file_name", "line_no").agg(
-        F.count(F.lit(1)).alias("_copies"), F.first("text").alias("text")
-    )
+    """Per delivered file: rows, lines, redelivered, null/blank/CR/padded lines, max_chars, gap_free.
+
+    Each row's flags are computed where it is read; only keys and flags are
+    shuffled, and copies collapse map-side.
+    """
     t = F.col("text")
     blank = t.isNotNull() & is_blank(t)
     padded = t.isNotNull() & ~is_blank(t) & (
         t.rlike("^[" + _SPACE_NOT_CR + "]") | t.rlike("[" + _SPACE_NOT_CR + r"]\z")
     )
+    flags = news_lines.select(
+        "file_name",
+        "line_no",
+        t.isNull().alias("_null"),
+        blank.alias("_blank"),
+        F.coalesce(t.endswith("\r"), F.lit(False)).alias("_cr"),
+        padded.alias("_padded"),
+        F.coalesce(F.length(t), F.lit(0)).alias("_chars"),
+    )
+    per_line = flags.groupBy("file_name", "line_no").agg(
+        F.count(F.lit(1)).alias("_copies"),
+        F.max("_null").alias("_null"),
+        F.max("_blank").alias("_blank"),
+        F.max("_cr").alias("_cr"),
+        F.max("_padded").alias("_padded"),
+        F.max("_chars").alias("_chars"),
+    )
 
-    def n(cond: F.Column) -> F.Column:
-        return F.sum(F.when(cond, 1).otherwise(0)).cast("long")
+    def n(c: str) -> F.Column:
+        return F.sum(F.when(F.col(c), 1).otherwise(0)).cast("long")
 
     return (
         per_line.groupBy("file_name")
         .agg(
             F.sum("_copies").cast("long").alias("rows"),
             F.count(F.lit(1)).alias("lines"),
-            n(t.isNull()).alias("null_text"),
-            n(blank).alias("blank"),
-            n(t.endswith("\r")).alias("trailing_cr"),
-            n(padded).alias("padded"),
-            F.coalesce(F.max(F.length(t)), F.lit(0)).cast("long").alias("max_chars"),
+            n("_null").alias("null_text"),
+            n("_blank").alias("blank"),
+            n("_cr").alias("trailing_cr"),
+            n("_padded").alias("padded"),
+            F.max("_chars").cast("long").alias("max_chars"),
             F.min("line_no").alias("_min"),
             F.max("line_no").alias("_max"),
         )
@@ -176,7 +215,8 @@ def approx_distinct_words(docs: DataFrame, rsd: float = 0.005) -> DataFrame:
     """outlet, distinct_words_est: HyperLogLog++ estimate per outlet (relative sd ``rsd``).
 
     Each task keeps one fixed-size sketch per outlet, and sketches merge after
-    the shuffle, so memory does not grow with the number of words.
+    the shuffle, so memory does not grow with the number of words. Copies of
+    a line add no new words, so delivered rows can be read as they are.
     """
     return (
         words(docs.select("outlet", "text"))
@@ -201,12 +241,14 @@ def frequent_words(docs: DataFrame, min_share: float = 0.00075) -> DataFrame:
     )
 
 
-def approx_length_quantiles(docs: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """outlet, documents, p50, p90, p99 of document length in words (rank error 1/accuracy)."""
-    length = F.size(raw_words("text"))
-    q = F.percentile_approx(length, [0.5, 0.9, 0.99], accuracy)
+def approx_length_quantiles(lines: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """outlet, documents, p50, p90, p99 of document length in words (rank error 1/accuracy).
+
+    ``lines`` is the output of :func:`line_figures`.
+    """
+    q = F.percentile_approx("words", [0.5, 0.9, 0.99], accuracy)
     return (
-        docs.groupBy("outlet")
+        lines.groupBy("outlet")
         .agg(F.count(F.lit(1)).alias("documents"), q.alias("_q"))
         .select(
             "outlet",

@@ -14,7 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexirank.functions import is_blank
 from lexirank.operators import corpus, duplicates, edits, index, learn, lexicon, requests, search, stats
 from lexirank.operators.lexicon import Lexicon
 from lexirank.session import checkpoint_dir, stable
@@ -99,10 +98,7 @@ def corpus_quality_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def outlet_statistics(spark: SparkSession, folder: str) -> DataFrame:
-    return stats.outlet_statistics(corpus.distinct_lines(read_table(spark, folder, "news_lines")).select(
-        "file_name", "outlet", "text",
-        F.when(is_blank("text"), F.lit("empty")).otherwise(F.lit("ok")).alias("status"),
-    ))
+    return stats.outlet_statistics(stats.line_figures(read_table(spark, folder, "news_lines")))
 
 
 # --- word statistics (no numbering needed: only distinct lines) --------------------
@@ -121,11 +117,11 @@ def word_count_per_line(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def distinct_words(spark: SparkSession, folder: str) -> DataFrame:
-    return stats.distinct_words(_lines(spark, folder))
+    return stats.distinct_words(read_table(spark, folder, "news_lines"))
 
 
 def approx_distinct_words(spark: SparkSession, folder: str) -> DataFrame:
-    return stats.approx_distinct_words(_lines(spark, folder))
+    return stats.approx_distinct_words(read_table(spark, folder, "news_lines"))
 
 
 def approx_top_words(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,7 +129,7 @@ def approx_top_words(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_line_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    return stats.approx_length_quantiles(_lines(spark, folder))
+    return stats.approx_length_quantiles(stats.line_figures(read_table(spark, folder, "news_lines")))
 
 
 # --- lexicons ----------------------------------------------------------------------

@@ -175,6 +175,13 @@ def test_corpus_quality_report(spark, sf0001):
         assert g.trailing_cr == sum((r.text or "").endswith("\r") for r in uniq.values())
         assert g.gap_free == (sorted(uniq) == list(range(len(uniq))))
 
+        def padded(t):
+            edge = [c for c in (t[:1], t[-1:]) if c]
+            return bool(t.split()) and any(c.isspace() and c != "\r" for c in edge)
+
+        assert g.padded == sum(r.text is not None and padded(r.text) for r in uniq.values())
+        assert g.max_chars == max([len(r.text) for r in uniq.values() if r.text is not None], default=0)
+
 
 def test_late_file_report(spark, sf0001):
     raw = read_table(spark, sf0001, "news_lines").collect()
