@@ -32,12 +32,12 @@ def gap_free_ids(
     the per-partition numbering cannot change if a task is retried. Only the
     per-partition sizes (one row per partition) are broadcast.
     """
-    spark = keys.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = list(order_cols)
+    # Without an explicit count, AQE sizes the range partitions from the data;
+    # it only merges neighbouring ranges, so partition order is key order.
+    spread = keys.repartitionByRange(partitions, *cols) if partitions else keys.repartitionByRange(*cols)
     ranged = (
-        keys.repartitionByRange(n, *cols)
-        .sortWithinPartitions(*cols)
+        spread.sortWithinPartitions(*cols)
         .withColumn("_row", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright("_row", _LOCAL_BITS))
     )

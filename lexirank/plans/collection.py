@@ -42,8 +42,7 @@ def collection_lexicon(spark: SparkSession) -> Lexicon:
 
 def collection_index(spark: SparkSession, folder: str) -> tuple[DataFrame, Lexicon, DataFrame]:
     # A small Parquet file may arrive as one partition; spread it before tokenizing.
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    docs = collection_documents(spark, folder).repartition(n, "doc_id")
+    docs = collection_documents(spark, folder).repartition("doc_id")
     lex = collection_lexicon(spark)
     postings = stable(index.build_postings(docs, lex))
     return docs, lex, postings
