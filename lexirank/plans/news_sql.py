@@ -216,3 +216,115 @@ counted AS (SELECT mode_norm, query_key, count(DISTINCT request_id)::BIGINT AS r
 SELECT (row_number() OVER (ORDER BY requests DESC, mode_norm, query_key))::INTEGER AS rank, mode_norm, query_key, requests
 FROM counted ORDER BY rank LIMIT 100"""
 )
+
+_WORD = r"'[\p{L}\p{M}\p{N}_]+(?:[-./\x27][\p{L}\p{M}\p{N}_]+|[,:]\p{N}+){0,32}|\.\.\.|[^\t-\r\x1c-\x1f\x85\p{Z}]'"
+_RUN = r"'[^\t-\r\x1c-\x1f\x85\p{Z}]+'"
+
+TOKENIZE_LINES_SQL = (
+    "WITH" + _DOCS + "\nSELECT doc_id, regexp_extract_all(lower(replace(text, 'İ', 'i' || chr(775))), " + _WORD + ") AS tokens FROM docs"
+)
+
+_TOKENS = (
+    r""",
+tok AS (
+  SELECT d.doc_id, d.outlet, unnest(regexp_extract_all(lower(replace(d.text, 'İ', 'i' || chr(775))), """
+    + _WORD
+    + r""")) AS token FROM docs d
+)"""
+)
+
+STOPWORD_SHARE_PER_LINE_SQL = (
+    "WITH" + _DOCS + "," + _LEXICON + _TOKENS + r"""
+SELECT t.doc_id, count(*)::BIGINT AS tokens, count(s.word)::BIGINT AS stop_tokens, count(s.word) / count(*) AS share
+FROM tok t LEFT JOIN stop_words s ON t.token = s.word GROUP BY t.doc_id"""
+)
+
+OUT_OF_DICTIONARY_TOKENS_SQL = (
+    "WITH" + _DOCS + "," + _LEXICON + _TOKENS + r"""
+SELECT token, count(*)::BIGINT AS n, count(DISTINCT doc_id)::BIGINT AS docs FROM tok
+WHERE regexp_matches(token, '\p{L}') AND token NOT IN (SELECT word FROM stop_words)
+  AND token NOT IN (SELECT form FROM lemmas)
+GROUP BY token"""
+)
+
+LEMMA_COVERAGE_SQL = (
+    "WITH" + _DOCS + "," + _LEXICON + _TOKENS + r"""
+SELECT outlet, count(*)::BIGINT AS word_tokens, count(l.form)::BIGINT AS covered, count(l.form) / count(*) AS coverage
+FROM tok t LEFT JOIN lemmas l ON t.token = l.form
+WHERE regexp_matches(token, '\p{L}') AND token NOT IN (SELECT word FROM stop_words)
+GROUP BY outlet"""
+)
+
+OUTLET_STATISTICS_SQL = (
+    "WITH" + _DOCS + r""",
+per_doc AS (
+  SELECT outlet, file_name, status,
+         len(regexp_extract_all(text, """ + _RUN + r""")) AS words,
+         len(regexp_extract_all(lower(replace(text, 'İ', 'i' || chr(775))), """ + _WORD + r""")) AS tokens
+  FROM docs
+)
+SELECT outlet, count(DISTINCT file_name)::BIGINT AS files, count(*)::BIGINT AS documents,
+       sum(words)::BIGINT AS words, sum(tokens)::BIGINT AS tokens,
+       count(*) FILTER (WHERE status = 'empty')::BIGINT AS empty_docs,
+       count(*) / sum(count(*)) OVER () AS share
+FROM per_doc GROUP BY outlet"""
+)
+
+EXACT_DUPLICATE_LINES_SQL = (
+    "WITH" + _DOCS + r""",
+ok AS (SELECT doc_id, text FROM docs WHERE status = 'ok'),
+groups AS (SELECT text, min(doc_id) AS group_id, count(*)::BIGINT AS group_size FROM ok GROUP BY text HAVING count(*) >= 2)
+SELECT o.doc_id, g.group_id, g.group_size FROM ok o JOIN groups g USING (text)"""
+)
+
+LEMMA_DICTIONARY_CONFLICTS_SQL = (
+    "WITH" + _LEXICON + r""",
+entries AS (SELECT f[1] AS form, f[2] AS lemma FROM lemma_fields WHERE len(f) >= 2)
+SELECT e.form, list_sort(list_distinct(list(e.lemma))) AS lemmas, count(*)::BIGINT AS n_lines, any_value(l.lemma) AS winner
+FROM entries e JOIN lemmas l USING (form)
+GROUP BY e.form HAVING count(DISTINCT e.lemma) >= 2"""
+)
+
+LATE_FILE_REPORT_SQL = r"""
+WITH files AS (
+  SELECT file_name, any_value(outlet) AS outlet, max(arrived_at) AS arrived_at, count(DISTINCT line_no)::BIGINT AS lines,
+         CASE WHEN regexp_matches(split_part(file_name, '/', 3), '^\d{4}-\d{2}-\d{2}$')
+              THEN try_strptime(split_part(file_name, '/', 3), '%Y-%m-%d')::DATE END AS file_date
+  FROM news_lines GROUP BY file_name
+)
+SELECT file_name, outlet, file_date, arrived_at,
+       (epoch_us(arrived_at) - epoch_us(file_date::TIMESTAMP)) / 3600000000.0 AS delay_hours, lines
+FROM files WHERE file_date IS NOT NULL AND epoch_us(arrived_at) - epoch_us(file_date::TIMESTAMP) > 86400000000"""
+
+CORPUS_QUALITY_REPORT_SQL = r"""
+WITH lines AS (
+  SELECT file_name, line_no, count(*) AS copies, any_value(text) AS text FROM news_lines GROUP BY 1, 2
+)
+SELECT file_name, sum(copies)::BIGINT AS rows, count(*)::BIGINT AS lines, (sum(copies) - count(*))::BIGINT AS redelivered,
+       count(*) FILTER (WHERE text IS NULL)::BIGINT AS null_text,
+       count(*) FILTER (WHERE text IS NOT NULL AND NOT regexp_matches(text, '[^\t-\r\x1c-\x1f\x85\p{Z}]'))::BIGINT AS blank,
+       count(*) FILTER (WHERE text LIKE '%' || chr(13))::BIGINT AS trailing_cr,
+       count(*) FILTER (WHERE regexp_matches(text, '[^\t-\r\x1c-\x1f\x85\p{Z}]')
+                        AND (regexp_matches(text, '^[\t\n\x0b\x0c\x1c-\x1f\x85\p{Z}]')
+                             OR regexp_matches(text, '[\t\n\x0b\x0c\x1c-\x1f\x85\p{Z}]$')))::BIGINT AS padded,
+       coalesce(max(length(text)), 0)::BIGINT AS max_chars,
+       (min(line_no) = 0 AND max(line_no) = count(*) - 1) AS gap_free
+FROM lines GROUP BY file_name"""
+
+SEARCH_LOG_QUALITY_SQL = (
+    "WITH" + _REQUESTS + r""",
+per_request AS (
+  SELECT request_id, count(*) AS rows, any_value(received_at) AS received_at, any_value(logged_at) AS logged_at,
+         any_value(mode) AS mode, any_value(k) AS k
+  FROM search_log GROUP BY request_id
+)
+SELECT (p.received_at AT TIME ZONE 'UTC')::DATE AS day, sum(p.rows)::BIGINT AS rows, count(*)::BIGINT AS requests,
+       (sum(p.rows) - count(*))::BIGINT AS retries,
+       count(*) FILTER (WHERE r.mode_norm IS NULL)::BIGINT AS bad_mode,
+       count(*) FILTER (WHERE p.mode IS NOT NULL AND p.mode NOT IN ('terms', 'text'))::BIGINT AS raw_mode_unclean,
+       count(*) FILTER (WHERE (r.mode_norm = 'terms' AND len(r.terms) = 0)
+                         OR (r.mode_norm = 'text' AND NOT regexp_matches(r.query_text, '[^\t-\r\x1c-\x1f\x85\p{Z}]')))::BIGINT AS empty_query,
+       count(*) FILTER (WHERE p.k IS NOT NULL AND (p.k < 1 OR p.k > 100))::BIGINT AS odd_k,
+       count(*) FILTER (WHERE epoch_us(p.logged_at) - epoch_us(p.received_at) > 3600000000)::BIGINT AS late
+FROM per_request p JOIN requests r USING (request_id) GROUP BY 1"""
+)

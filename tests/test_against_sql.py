@@ -26,6 +26,16 @@ CASES = [
     ("lemma_dictionary_rejects", news.lemma_dictionary_rejects, news_sql.LEMMA_DICTIONARY_REJECTS_SQL),
     ("lemma_chains", news.lemma_chains, news_sql.LEMMA_CHAINS_SQL),
     ("popular_queries", news.popular_queries, news_sql.POPULAR_QUERIES_SQL),
+    ("tokenize_lines", news.tokenize_lines, news_sql.TOKENIZE_LINES_SQL),
+    ("stopword_share_per_line", news.stopword_share_per_line, news_sql.STOPWORD_SHARE_PER_LINE_SQL),
+    ("out_of_dictionary_tokens", news.out_of_dictionary_tokens, news_sql.OUT_OF_DICTIONARY_TOKENS_SQL),
+    ("lemma_coverage", news.lemma_coverage, news_sql.LEMMA_COVERAGE_SQL),
+    ("outlet_statistics", news.outlet_statistics, news_sql.OUTLET_STATISTICS_SQL),
+    ("exact_duplicate_lines", news.exact_duplicate_lines, news_sql.EXACT_DUPLICATE_LINES_SQL),
+    ("lemma_dictionary_conflicts", news.lemma_dictionary_conflicts, news_sql.LEMMA_DICTIONARY_CONFLICTS_SQL),
+    ("late_file_report", news.late_file_report, news_sql.LATE_FILE_REPORT_SQL),
+    ("corpus_quality_report", news.corpus_quality_report, news_sql.CORPUS_QUALITY_REPORT_SQL),
+    ("search_log_quality", news.search_log_quality, news_sql.SEARCH_LOG_QUALITY_SQL),
     ("benchmark_text_search", collection.benchmark_text_search, collection_sql.BENCHMARK_TEXT_SEARCH_SQL),
     ("documents_word_count", collection.documents_word_count, collection_sql.DOCUMENTS_WORD_COUNT_SQL),
     ("documents_term_search", collection.documents_term_search, collection_sql.DOCUMENTS_TERM_SEARCH_SQL),
