@@ -328,3 +328,169 @@ SELECT (p.received_at AT TIME ZONE 'UTC')::DATE AS day, sum(p.rows)::BIGINT AS r
        count(*) FILTER (WHERE epoch_us(p.logged_at) - epoch_us(p.received_at) > 3600000000)::BIGINT AS late
 FROM per_request p JOIN requests r USING (request_id) GROUP BY 1"""
 )
+
+_POSITIONS = (
+    r""",
+occ_pos AS (
+  SELECT doc_id, unnest(range(len(toks)))::INTEGER AS pos, unnest(toks) AS token
+  FROM (SELECT doc_id, regexp_extract_all(lower(replace(text, 'İ', 'i' || chr(775))), """
+    + _WORD
+    + r""") AS toks FROM docs)
+),
+lemmatized AS (
+  SELECT o.doc_id, o.pos, o.token, coalesce(l.lemma, o.token) AS lemma, s.word IS NOT NULL AS is_stop
+  FROM occ_pos o LEFT JOIN lemmas l ON o.token = l.form LEFT JOIN stop_words s ON o.token = s.word
+)"""
+)
+
+LEMMATIZED_TOKEN_TABLE_SQL = (
+    "WITH" + _DOCS + "," + _LEXICON + _POSITIONS + "\nSELECT doc_id, pos, token, lemma, is_stop FROM lemmatized"
+)
+
+RUNNING_TERM_COUNT_SQL = (
+    "WITH" + _DOCS + "," + _LEXICON + "," + _INDEX + _POSITIONS + r"""
+SELECT doc_id, pos, lemma AS term,
+       (count(*) OVER (PARTITION BY doc_id, lemma ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))::BIGINT AS n
+FROM lemmatized WHERE lemma IN (SELECT term FROM vocab)"""
+)
+
+_DEFAULT_TERMS = r""",
+asked AS (
+  SELECT terms FROM requests WHERE mode_norm = 'terms'
+  GROUP BY terms ORDER BY count(*) DESC, min(request_id) LIMIT 1
+)"""
+
+TERM_POSTINGS_LOOKUP_SQL = (
+    "WITH" + _DOCS + "," + _LEXICON + "," + _INDEX + "," + _REQUESTS + _DEFAULT_TERMS + r"""
+SELECT p.doc_id, d.file_name, d.line_no, p.tf
+FROM postings p JOIN docs d USING (doc_id) WHERE p.term = (SELECT terms[1] FROM asked)"""
+)
+
+DENSE_DOCUMENT_VECTORS_SQL = (
+    "WITH" + _DOCS + "," + _LEXICON + "," + _INDEX + "," + _REQUESTS + _DEFAULT_TERMS + r""",
+dims AS (
+  SELECT list_sort(list(term)) AS dims FROM (SELECT DISTINCT unnest(terms) AS term FROM asked)
+  WHERE term IN (SELECT term FROM vocab)
+),
+dim_rows AS (SELECT unnest(dims) AS term, unnest(range(len(dims))) AS i FROM dims),
+cells AS (
+  SELECT d.doc_id, r.i, coalesce(p.tf, 0)::BIGINT AS tf
+  FROM docs d CROSS JOIN dim_rows r LEFT JOIN postings p ON p.doc_id = d.doc_id AND p.term = r.term
+),
+vec AS (SELECT doc_id, list(tf ORDER BY i) AS vector FROM cells GROUP BY doc_id)
+SELECT d.doc_id, coalesce(x.dims, []::VARCHAR[]) AS dims, coalesce(v.vector, []::BIGINT[]) AS vector
+FROM docs d CROSS JOIN dims x LEFT JOIN vec v USING (doc_id)"""
+)
+
+_CANDIDATES = r""",
+cand_terms AS (
+  SELECT DISTINCT request_id, mode_norm, unnest(terms) AS term FROM requests WHERE mode_norm = 'terms'
+),
+cand_pieces AS (
+  SELECT request_id, mode_norm, lower(replace(unnest(regexp_extract_all(query_text, """ + _RUN + r""")), 'İ', 'i' || chr(775))) AS lp
+  FROM requests WHERE mode_norm = 'text'
+),
+candidates AS (
+  SELECT * FROM cand_terms
+  UNION
+  SELECT p.request_id, p.mode_norm, coalesce(l.lemma, p.lp) AS term FROM cand_pieces p LEFT JOIN lemmas l ON p.lp = l.form
+)"""
+
+QUERY_TERMS_OUTSIDE_VOCABULARY_SQL = (
+    "WITH" + _DOCS + "," + _LEXICON + "," + _INDEX + "," + _REQUESTS + _CANDIDATES + r"""
+SELECT request_id, mode_norm, term FROM candidates WHERE term NOT IN (SELECT term FROM vocab)"""
+)
+
+ZERO_HIT_REQUESTS_SQL = (
+    "WITH" + _DOCS + "," + _LEXICON + "," + _INDEX + "," + _REQUESTS + _CANDIDATES + r"""
+SELECT r.request_id, r.received_at, r.mode_norm, count(c.term)::BIGINT AS n_terms
+FROM requests r LEFT JOIN candidates c USING (request_id)
+WHERE r.mode_norm IN ('terms', 'text') AND r.k_eff > 0
+GROUP BY r.request_id, r.received_at, r.mode_norm
+HAVING count(c.term) FILTER (WHERE c.term IN (SELECT term FROM vocab)) = 0"""
+)
+
+TOP_TERMS_PER_OUTLET_SQL = (
+    "WITH" + _DOCS + "," + _LEXICON + "," + _INDEX + r""",
+per_outlet AS (
+  SELECT d.outlet, p.term, sum(p.tf)::BIGINT AS n FROM postings p JOIN docs d USING (doc_id) GROUP BY 1, 2
+)
+SELECT outlet, rank::INTEGER AS rank, term, n FROM (
+  SELECT *, row_number() OVER (PARTITION BY outlet ORDER BY n DESC, term) AS rank FROM per_outlet
+) WHERE rank <= 20"""
+)
+
+VOCABULARY_GROWTH_BY_DAY_SQL = (
+    "WITH" + _DOCS + "," + _LEXICON + "," + _INDEX + r""",
+dated AS (SELECT doc_id, (arrived_at AT TIME ZONE 'UTC')::DATE AS day FROM docs),
+first_day AS (SELECT p.term, min(d.day) AS day FROM postings p JOIN dated d USING (doc_id) GROUP BY 1),
+new_terms AS (SELECT day, count(*) AS new_terms FROM first_day GROUP BY 1),
+per_day AS (SELECT day, count(*) AS documents FROM dated GROUP BY 1)
+SELECT p.day, p.documents::BIGINT AS documents, coalesce(n.new_terms, 0)::BIGINT AS new_terms,
+       (sum(coalesce(n.new_terms, 0)) OVER (ORDER BY p.day))::BIGINT AS cumulative_terms
+FROM per_day p LEFT JOIN new_terms n USING (day)"""
+)
+
+_EDITED = r""",
+valid_edits AS (
+  SELECT * FROM (SELECT DISTINCT ON (edit_id) * FROM line_edits) WHERE lower(trim(action)) IN ('replace', 'delete')
+),
+winning AS (
+  SELECT file_name, line_no, lower(trim(action)) AS act, text AS new_text FROM (
+    SELECT *, row_number() OVER (PARTITION BY file_name, line_no ORDER BY edited_at DESC, edit_id DESC) AS r FROM valid_edits
+  ) WHERE r = 1
+),
+edited AS (
+  SELECT d.doc_id, d.file_name, d.line_no, d.outlet, d.arrived_at,
+         CASE WHEN w.act = 'replace' THEN coalesce(w.new_text, '') ELSE d.text END AS text,
+         coalesce(w.act = 'replace', false) AS edited
+  FROM docs d LEFT JOIN winning w USING (file_name, line_no)
+  WHERE w.act IS NULL OR w.act <> 'delete'
+)"""
+
+APPLY_LINE_EDITS_SQL = (
+    "WITH" + _DOCS + _EDITED + "\nSELECT doc_id, file_name, line_no, outlet, arrived_at, text, edited FROM edited"
+)
+
+INCREMENTAL_INDEX_UPDATE_SQL = (
+    "WITH"
+    + _DOCS.replace("docs AS (", "original AS (", 1)
+    + _EDITED.replace("FROM docs d LEFT JOIN", "FROM original d LEFT JOIN")
+    + ",\ndocs AS (SELECT doc_id, text FROM edited),"
+    + _LEXICON
+    + ","
+    + _INDEX
+    + "\nSELECT doc_id, term, tf, norm2 FROM postings"
+)
+
+MORE_LIKE_THIS_SQL = (
+    "WITH" + _DOCS + "," + _LEXICON + "," + _INDEX + r""",
+src AS (SELECT term, tf, norm2 FROM postings WHERE doc_id = 0),
+dots AS (
+  SELECT p.doc_id, any_value(p.norm2) AS norm2, any_value(s.norm2) AS snorm2, sum(p.tf * s.tf)::BIGINT AS dot
+  FROM postings p JOIN src s USING (term) WHERE p.doc_id <> 0 GROUP BY p.doc_id
+),
+scored AS (SELECT doc_id, dot::DOUBLE / sqrt(norm2::DOUBLE * snorm2::DOUBLE) AS score FROM dots)
+SELECT rank::BIGINT AS rank, doc_id, score FROM (
+  SELECT *, row_number() OVER (ORDER BY round(score, 6) DESC, doc_id) AS rank FROM scored WHERE score > 0
+) WHERE rank <= 10"""
+)
+
+MATRIX_AND_QUERY_VECTOR_EXPORT_SQL = (
+    "WITH" + _DOCS + "," + _LEXICON + "," + _INDEX + "," + _REQUESTS + r""",
+asked AS (
+  SELECT query_text FROM requests WHERE mode_norm = 'text'
+  GROUP BY query_text ORDER BY count(*) DESC, min(request_id) LIMIT 1
+),
+pieces AS (
+  SELECT lower(replace(unnest(regexp_extract_all(query_text, """ + _RUN + r""")), 'İ', 'i' || chr(775))) AS lp FROM asked
+),
+qv AS (
+  SELECT coalesce(l.lemma, p.lp) AS term, count(*)::BIGINT AS weight
+  FROM pieces p LEFT JOIN lemmas l ON p.lp = l.form
+  GROUP BY 1 HAVING coalesce(l.lemma, p.lp) IN (SELECT term FROM vocab)
+)
+SELECT 'doc' AS kind, doc_id, term, tf AS count FROM postings
+UNION ALL
+SELECT 'query' AS kind, NULL::BIGINT AS doc_id, term, weight AS count FROM qv"""
+)

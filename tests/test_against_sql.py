@@ -36,6 +36,18 @@ CASES = [
     ("late_file_report", news.late_file_report, news_sql.LATE_FILE_REPORT_SQL),
     ("corpus_quality_report", news.corpus_quality_report, news_sql.CORPUS_QUALITY_REPORT_SQL),
     ("search_log_quality", news.search_log_quality, news_sql.SEARCH_LOG_QUALITY_SQL),
+    ("lemmatized_token_table", news.lemmatized_token_table, news_sql.LEMMATIZED_TOKEN_TABLE_SQL),
+    ("running_term_count", news.running_term_count, news_sql.RUNNING_TERM_COUNT_SQL),
+    ("term_postings_lookup", news.term_postings_lookup, news_sql.TERM_POSTINGS_LOOKUP_SQL),
+    ("dense_document_vectors", news.dense_document_vectors, news_sql.DENSE_DOCUMENT_VECTORS_SQL),
+    ("query_terms_outside_vocabulary", news.query_terms_outside_vocabulary, news_sql.QUERY_TERMS_OUTSIDE_VOCABULARY_SQL),
+    ("zero_hit_requests", news.zero_hit_requests, news_sql.ZERO_HIT_REQUESTS_SQL),
+    ("top_terms_per_outlet", news.top_terms_per_outlet, news_sql.TOP_TERMS_PER_OUTLET_SQL),
+    ("vocabulary_growth_by_day", news.vocabulary_growth_by_day, news_sql.VOCABULARY_GROWTH_BY_DAY_SQL),
+    ("apply_line_edits", news.apply_line_edits, news_sql.APPLY_LINE_EDITS_SQL),
+    ("incremental_index_update", news.incremental_index_update, news_sql.INCREMENTAL_INDEX_UPDATE_SQL),
+    ("more_like_this", news.more_like_this, news_sql.MORE_LIKE_THIS_SQL),
+    ("matrix_and_query_vector_export", news.matrix_and_query_vector_export, news_sql.MATRIX_AND_QUERY_VECTOR_EXPORT_SQL),
     ("benchmark_text_search", collection.benchmark_text_search, collection_sql.BENCHMARK_TEXT_SEARCH_SQL),
     ("documents_word_count", collection.documents_word_count, collection_sql.DOCUMENTS_WORD_COUNT_SQL),
     ("documents_term_search", collection.documents_term_search, collection_sql.DOCUMENTS_TERM_SEARCH_SQL),
