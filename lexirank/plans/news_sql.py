@@ -494,3 +494,77 @@ SELECT 'doc' AS kind, doc_id, term, tf AS count FROM postings
 UNION ALL
 SELECT 'query' AS kind, NULL::BIGINT AS doc_id, term, weight AS count FROM qv"""
 )
+
+_JSON_LISTS = r"""
+parsed AS (
+  SELECT file_name, content,
+         CASE WHEN json_valid(content) AND json_type(content::JSON) = 'ARRAY' THEN content::JSON END AS j
+  FROM stop_json
+),
+elems AS (SELECT file_name, unnest(json_extract(j, '$[*]')) AS e FROM parsed WHERE j IS NOT NULL),
+bad_elems AS (SELECT DISTINCT file_name FROM elems WHERE json_type(e) <> 'OBJECT'),
+json_words AS (
+  SELECT DISTINCT file_name, lower(replace(unnest(json_keys(e)), 'İ', 'i' || chr(775))) AS word
+  FROM elems WHERE file_name NOT IN (SELECT file_name FROM bad_elems)
+)"""
+
+LOAD_STOP_LIST_JSON_SQL = "WITH" + _JSON_LISTS + "\nSELECT file_name, word FROM json_words WHERE word <> ''"
+
+STOP_LIST_JSON_REJECTS_SQL = (
+    "WITH" + _JSON_LISTS + r"""
+SELECT file_name, CASE WHEN j IS NULL THEN 'not a JSON array' ELSE 'array element is not an object' END AS reason
+FROM parsed WHERE j IS NULL OR file_name IN (SELECT file_name FROM bad_elems)"""
+)
+
+STOP_LIST_COMPARISON_SQL = (
+    "WITH" + _LEXICON + "," + _JSON_LISTS + r""",
+b AS (SELECT DISTINCT word FROM json_words WHERE file_name = 'lexicon/stop_es.json' AND word <> '')
+SELECT word, 'text_only' AS side FROM stop_words WHERE word NOT IN (SELECT word FROM b)
+UNION ALL
+SELECT word, 'json_only' AS side FROM b WHERE word NOT IN (SELECT word FROM stop_words)"""
+)
+
+CORPUS_QUARANTINE_SQL = r"""
+SELECT file_name, line_no,
+       CASE WHEN text IS NULL THEN 'null text' WHEN text = '' THEN 'empty text' ELSE 'white space only' END AS reason
+FROM (SELECT DISTINCT ON (file_name, line_no) * FROM news_lines)
+WHERE NOT regexp_matches(coalesce(text, ''), '[^\t-\r\x1c-\x1f\x85\p{Z}]')"""
+
+ORPHAN_LINE_EDITS_SQL = r"""
+SELECT edit_id, file_name, line_no, edited_at, lower(trim(action)) AS action, text
+FROM (SELECT DISTINCT ON (edit_id) * FROM line_edits) e
+WHERE lower(trim(action)) IN ('replace', 'delete')
+  AND NOT EXISTS (SELECT 1 FROM news_lines n WHERE n.file_name = e.file_name AND n.line_no = e.line_no)"""
+
+_HITS = SEARCH_LOG_BATCH_SQL.rsplit("\nSELECT r.request_id", 1)[0] + r""",
+hits AS (
+  SELECT r.request_id, r.rank, r.doc_id, r.score FROM ranked r JOIN requests q USING (request_id) WHERE r.rank <= q.k_eff
+)"""
+
+OUTLET_EXPOSURE_SQL = _HITS + r"""
+SELECT d.outlet, count(*)::BIGINT AS hits, count(*) FILTER (WHERE h.rank <= 3)::BIGINT AS top3,
+       count(DISTINCT h.request_id)::BIGINT AS requests, count(*) / sum(count(*)) OVER () AS share
+FROM hits h JOIN docs d USING (doc_id) GROUP BY d.outlet"""
+
+SEARCH_QUALITY_EVALUATION_SQL = _HITS + r""",
+grades AS (
+  SELECT request_id, file_name, line_no, arg_max(grade, epoch_us(judged_at) * 10 + grade) AS grade
+  FROM judgments WHERE grade IS NOT NULL GROUP BY 1, 2, 3
+),
+jr AS (SELECT * FROM grades WHERE request_id IN (SELECT request_id FROM requests)),
+per_req AS (SELECT request_id, count(*) AS judged, count(*) FILTER (WHERE grade >= 1) AS relevant FROM jr GROUP BY 1),
+ideal AS (
+  SELECT request_id, sum((pow(2, grade) - 1) / log2(r + 1)) AS idcg
+  FROM (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY grade DESC) AS r FROM jr) WHERE r <= 10 GROUP BY 1
+),
+gd AS (SELECT jr.request_id, d.doc_id, jr.grade FROM jr JOIN docs d USING (file_name, line_no)),
+hs AS (
+  SELECT h.request_id, count(*) AS hits,
+         count(*) FILTER (WHERE h.rank <= 10 AND coalesce(g.grade, 0) >= 1) AS rel10,
+         sum(CASE WHEN h.rank <= 10 THEN (pow(2, coalesce(g.grade, 0)) - 1) / log2(h.rank + 1) ELSE 0 END) AS dcg
+  FROM hits h LEFT JOIN gd g USING (request_id, doc_id) GROUP BY 1
+)
+SELECT p.request_id, p.judged::BIGINT AS judged, p.relevant::BIGINT AS relevant, coalesce(hs.hits, 0)::BIGINT AS hits,
+       coalesce(hs.rel10, 0) / 10.0 AS precision_at_10,
+       CASE WHEN i.idcg > 0 THEN coalesce(hs.dcg, 0) / i.idcg ELSE 0.0 END AS ndcg_at_10
+FROM per_req p LEFT JOIN ideal i USING (request_id) LEFT JOIN hs USING (request_id)"""

@@ -48,6 +48,13 @@ CASES = [
     ("incremental_index_update", news.incremental_index_update, news_sql.INCREMENTAL_INDEX_UPDATE_SQL),
     ("more_like_this", news.more_like_this, news_sql.MORE_LIKE_THIS_SQL),
     ("matrix_and_query_vector_export", news.matrix_and_query_vector_export, news_sql.MATRIX_AND_QUERY_VECTOR_EXPORT_SQL),
+    ("load_stop_list_json", news.load_stop_list_json, news_sql.LOAD_STOP_LIST_JSON_SQL),
+    ("stop_list_json_rejects", news.stop_list_json_rejects, news_sql.STOP_LIST_JSON_REJECTS_SQL),
+    ("stop_list_comparison", news.stop_list_comparison, news_sql.STOP_LIST_COMPARISON_SQL),
+    ("corpus_quarantine", news.corpus_quarantine, news_sql.CORPUS_QUARANTINE_SQL),
+    ("orphan_line_edits", news.orphan_line_edits, news_sql.ORPHAN_LINE_EDITS_SQL),
+    ("outlet_exposure", news.outlet_exposure, news_sql.OUTLET_EXPOSURE_SQL),
+    ("search_quality_evaluation", news.search_quality_evaluation, news_sql.SEARCH_QUALITY_EVALUATION_SQL),
     ("benchmark_text_search", collection.benchmark_text_search, collection_sql.BENCHMARK_TEXT_SEARCH_SQL),
     ("documents_word_count", collection.documents_word_count, collection_sql.DOCUMENTS_WORD_COUNT_SQL),
     ("documents_term_search", collection.documents_term_search, collection_sql.DOCUMENTS_TERM_SEARCH_SQL),
