@@ -55,16 +55,22 @@ def distinct_lines(news_lines: DataFrame) -> DataFrame:
     return news_lines.dropDuplicates(["file_name", "line_no"])
 
 
-def documents(news_lines: DataFrame) -> DataFrame:
+def document_ids(news_lines: DataFrame) -> DataFrame:
+    """file_name, line_no, doc_id for every distinct line (a materialized table)."""
+    return gap_free_ids(news_lines.select("file_name", "line_no").distinct(), ["file_name", "line_no"])
+
+
+def documents(news_lines: DataFrame, ids: DataFrame | None = None) -> DataFrame:
     """The document table: doc_id, file_name, line_no, outlet, arrived_at, text, status.
 
     ``text`` is the stored text with NULL as ''; ``status`` is 'empty' when it
     holds nothing but white space. Only the keys are range-shuffled for
-    numbering; the text is shuffled once, by the deduplication, and the ids
-    are joined to it on the same keys.
+    numbering (``ids``, computed when not given); the text is shuffled once,
+    by the deduplication, and the ids are joined to it on the same keys. The
+    result is lazy: a job that reads only some columns shuffles only those.
     """
     lines = distinct_lines(news_lines)
-    ids = gap_free_ids(news_lines.select("file_name", "line_no").distinct(), ["file_name", "line_no"])
+    ids = document_ids(news_lines) if ids is None else ids
     return lines.join(ids, ["file_name", "line_no"]).select(
         "doc_id",
         "file_name",
@@ -110,6 +116,24 @@ def fetch_judged_lines(docs: DataFrame, judgments: DataFrame) -> DataFrame:
     )
 
 
+def fetch_texts(news_lines: DataFrame, keyed_docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """doc_id, file_name, line_no, text of the documents in ``wanted`` (a few hits).
+
+    The wanted ids (a top-k result, so bounded by k) are broadcast and turned
+    into keys, and the delivered lines are filtered by those keys before any
+    deduplication: only the wanted lines are shuffled, never the corpus.
+    """
+    keys = keyed_docs.select("doc_id", "file_name", "line_no").join(
+        F.broadcast(wanted.select("doc_id").distinct()), "doc_id"
+    )
+    lines = news_lines.join(F.broadcast(keys.select("file_name", "line_no")), ["file_name", "line_no"], "left_semi")
+    return (
+        distinct_lines(lines)
+        .join(F.broadcast(keys), ["file_name", "line_no"])
+        .select("doc_id", "file_name", "line_no", F.coalesce("text", F.lit("")).alias("text"))
+    )
+
+
 def fetch_documents(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """Documents whose doc_id is in ``ids`` (a semi join; text in its original case)."""
     return docs.join(ids.select("doc_id"), "doc_id", "left_semi")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexirank.functions import SPACE_CLASS, has_letter, is_blank, raw_words, tokens
+from lexirank.functions import has_letter, is_blank, raw_words, tokens
 from lexirank.operators.index import token_occurrences, with_stop_flag
 from lexirank.operators.lexicon import Lexicon
 

@@ -35,8 +35,13 @@ def news_lexicon(spark: SparkSession, folder: str, lists: Sequence[str] = lexico
 
 
 def news_index(spark: SparkSession, folder: str) -> tuple[DataFrame, Lexicon, DataFrame]:
-    """(documents, lexicon, postings), the postings materialized for repeated reads."""
-    docs = stable(news_documents(spark, folder))
+    """(documents, lexicon, postings), the postings materialized for repeated reads.
+
+    The document table stays lazy: the numbering is materialized once, the
+    text is read by the index build only, and later steps that need a few
+    columns (ids, outlet, arrival time) shuffle only those.
+    """
+    docs = news_documents(spark, folder)
     lex = news_lexicon(spark, folder)
     postings = stable(index.build_postings(docs, lex))
     return docs, lex, postings
@@ -203,9 +208,10 @@ def document_frequency(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_document_frequency(spark: SparkSession, folder: str) -> DataFrame:
-    docs = stable(news_documents(spark, folder))
-    postings = index.build_postings(docs, news_lexicon(spark, folder))
-    return index.frequent_document_terms(postings, docs.count())
+    news_lines = read_table(spark, folder, "news_lines")
+    ids = corpus.document_ids(news_lines)
+    postings = index.build_postings(corpus.documents(news_lines, ids), news_lexicon(spark, folder))
+    return index.frequent_document_terms(postings, ids.count())
 
 
 def running_term_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -255,8 +261,9 @@ def incremental_index_update(spark: SparkSession, folder: str) -> DataFrame:
 def term_list_search(spark: SparkSession, folder: str, terms: Sequence[str] | None = None, k: int = 10) -> DataFrame:
     terms = default_terms(spark, folder) if terms is None else list(terms)
     docs, _, postings = news_index(spark, folder)
-    hits = search.keyword_search(postings, terms, k)
-    return search.attach_text(hits, docs).select("rank", "doc_id", "file_name", "line_no", "score", "text")
+    hits = stable(search.keyword_search(postings, terms, k))
+    texts = corpus.fetch_texts(read_table(spark, folder, "news_lines"), docs, hits)
+    return texts.join(F.broadcast(hits), "doc_id").select("rank", "doc_id", "file_name", "line_no", "score", "text")
 
 
 def free_text_scoring(spark: SparkSession, folder: str, query_text: str | None = None) -> DataFrame:
