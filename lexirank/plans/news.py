@@ -252,7 +252,7 @@ def incremental_index_update(spark: SparkSession, folder: str) -> DataFrame:
     lex = news_lexicon(spark, folder)
     pipelines.build_index(spark, docs, lex, f"{out}/index")
     pipelines.apply_edit_batch(spark, docs, read_table(spark, folder, "line_edits"), out, "1", lex)
-    return spark.read.parquet(f"{out}/index/postings/v=after-1")
+    return pipelines.read_output(spark, f"{out}/index/postings/v=after-1")
 
 
 # --- search ------------------------------------------------------------------------

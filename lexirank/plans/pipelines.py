@@ -1,41 +1,32 @@
 """End-to-end jobs that write their tables and resume after a stop.
 
-Each output is a Parquet folder; Spark's commit protocol writes ``_SUCCESS``
-only when a folder is complete, so a rerun skips complete outputs and
-redoes incomplete ones (overwriting them). Every output is a deterministic
-function of its inputs, so a resumed run writes exactly what an
+Each output is written once (see :mod:`lexirank.outputs`): a rerun finds the
+complete outputs and skips them, and redoes the rest in fresh attempt
+folders, so nothing is overwritten or deleted. Every output is a
+deterministic function of its inputs, so a resumed run gives exactly what an
 uninterrupted one would.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexirank.functions import utc_date
 from lexirank.operators import corpus, edits, index, lexicon, requests, search
 from lexirank.operators.lexicon import Lexicon
+from lexirank.outputs import children, complete_attempt, is_complete, read_parts, write_attempt, write_once
 from lexirank.sources import read_table
 
-
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` holds a completely written table (any Hadoop file system)."""
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
-    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(marker))
+__all__ = ["is_complete", "read_output"]
 
 
-def write_once(spark: SparkSession, df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write ``df`` to ``path`` unless a complete copy is there; return the stored table."""
-    if not is_complete(spark, path):
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-    return spark.read.parquet(path)
+def read_output(spark: SparkSession, path: str) -> DataFrame:
+    """The complete stored table at ``path``."""
+    done = complete_attempt(spark, path)
+    if done is None:
+        raise ValueError(f"no complete output at {path}")
+    return spark.read.parquet(done)
 
 
 # --- corpus ------------------------------------------------------------------------
@@ -92,22 +83,18 @@ def update_index(
     if not is_complete(spark, target):
         earlier = [p for p in _applied_batches(spark, out_dir) if p < batch]
         base = f"{out_dir}/counts_after/batch={earlier[-1]}" if earlier else f"{out_dir}/counts"
-        current = spark.read.parquet(base)
+        current = read_output(spark, base)
         keep = current.join(changed_ids.select("doc_id"), "doc_id", "left_anti")
         fresh = index.term_counts(docs_after.join(changed_ids.select("doc_id"), "doc_id", "left_semi"), lex)
         write_once(spark, keep.unionByName(fresh), target)
-    counts = spark.read.parquet(target)
+    counts = read_output(spark, target)
     return publish_index(spark, counts, lex, out_dir, f"after-{batch}")
 
 
 def _applied_batches(spark: SparkSession, out_dir: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(f"{out_dir}/counts_after")
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return []
-    names = sorted(s.getPath().getName() for s in fs.listStatus(root) if s.getPath().getName().startswith("batch="))
-    return [n.split("=", 1)[1] for n in names if is_complete(spark, f"{out_dir}/counts_after/{n}")]
+    root = f"{out_dir}/counts_after"
+    names = children(spark, root, "batch=")
+    return [n.split("=", 1)[1] for n in names if is_complete(spark, f"{root}/{n}")]
 
 
 def apply_edit_batch(
@@ -121,7 +108,7 @@ def apply_edit_batch(
     edits (naming undelivered lines) are written aside.
     """
     log = write_once(spark, line_edits, f"{out_dir}/edit_log/batch={batch}")
-    all_edits = spark.read.parquet(f"{out_dir}/edit_log").drop("batch")
+    all_edits = read_parts(spark, f"{out_dir}/edit_log", "batch=").drop("batch")
     current = write_once(spark, edits.apply_edits(docs, all_edits), f"{out_dir}/documents_after/batch={batch}")
     write_once(spark, edits.orphan_edits(docs, log), f"{out_dir}/orphans/batch={batch}")
     if lex is not None:
@@ -143,11 +130,11 @@ def search_log_by_month(
     for m in months:
         path = f"{out_dir}/hits/month={m}"
         if not is_complete(spark, path):
-            hits = search.search_requests(keyed.filter(F.col("_month") == m).drop("_month"), postings, lex)
-            hits.write.mode("overwrite").parquet(path)
-    if not months:
+            write_attempt(search.search_requests(keyed.filter(F.col("_month") == m).drop("_month"), postings, lex), path)
+    hits = read_parts(spark, f"{out_dir}/hits", "month=")
+    if hits is None:
         return spark.createDataFrame([], "request_id BIGINT, rank BIGINT, doc_id BIGINT, score DOUBLE")
-    return spark.read.parquet(f"{out_dir}/hits").drop("month")
+    return hits.drop("month")
 
 
 def run_news_search(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:

@@ -79,8 +79,11 @@ def read_json_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def write_results(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite") -> None:
-    """Write a result table in ``fmt`` (parquet, json, csv, orc or text)."""
+def write_results(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "errorifexists") -> None:
+    """Write a result table in ``fmt`` (parquet, json, csv, orc or text).
+
+    By default an existing path is an error, never overwritten.
+    """
     writer = df.write.mode(mode).format(fmt)
     if fmt == "csv":
         writer = writer.option("header", "true")

@@ -29,5 +29,5 @@ def test_incremental_update_equals_rebuild(spark, sf0001, tmp_path):
     after = pipelines.apply_edit_batch(spark, docs, line_edits, out, "1", lex)
     again = pipelines.apply_edit_batch(spark, docs, line_edits, out, "1", lex)
     assert rows(after) == rows(again) == rows(edits.apply_edits(docs, line_edits))
-    updated = spark.read.parquet(f"{out}/index/postings/v=after-1")
+    updated = pipelines.read_output(spark, f"{out}/index/postings/v=after-1")
     assert rows(updated) == rows(index.build_postings(after, lex))
