@@ -10,12 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lexirank.functions import strip_spaces
+
 EDITED_COLUMNS = ["doc_id", "file_name", "line_no", "outlet", "arrived_at", "text", "edited"]
 
 
 def valid_edits(line_edits: DataFrame) -> DataFrame:
     """Distinct edits with action normalized to 'replace' or 'delete' (others dropped)."""
-    action = F.lower(F.trim(F.col("action")))
+    action = F.lower(strip_spaces(F.col("action")))
     return (
         line_edits.dropDuplicates(["edit_id"])
         .withColumn("action", action)

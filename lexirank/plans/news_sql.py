@@ -433,10 +433,10 @@ FROM per_day p LEFT JOIN new_terms n USING (day)"""
 
 _EDITED = r""",
 valid_edits AS (
-  SELECT * FROM (SELECT DISTINCT ON (edit_id) * FROM line_edits) WHERE lower(trim(action)) IN ('replace', 'delete')
+  SELECT * FROM (SELECT DISTINCT ON (edit_id) * FROM line_edits) WHERE lower(regexp_replace(action, '^[\t-\r\x1c-\x1f\x85\p{Z}]+|[\t-\r\x1c-\x1f\x85\p{Z}]+$', '', 'g')) IN ('replace', 'delete')
 ),
 winning AS (
-  SELECT file_name, line_no, lower(trim(action)) AS act, text AS new_text FROM (
+  SELECT file_name, line_no, lower(regexp_replace(action, '^[\t-\r\x1c-\x1f\x85\p{Z}]+|[\t-\r\x1c-\x1f\x85\p{Z}]+$', '', 'g')) AS act, text AS new_text FROM (
     SELECT *, row_number() OVER (PARTITION BY file_name, line_no ORDER BY edited_at DESC, edit_id DESC) AS r FROM valid_edits
   ) WHERE r = 1
 ),
@@ -531,9 +531,9 @@ FROM (SELECT DISTINCT ON (file_name, line_no) * FROM news_lines)
 WHERE NOT regexp_matches(coalesce(text, ''), '[^\t-\r\x1c-\x1f\x85\p{Z}]')"""
 
 ORPHAN_LINE_EDITS_SQL = r"""
-SELECT edit_id, file_name, line_no, edited_at, lower(trim(action)) AS action, text
+SELECT edit_id, file_name, line_no, edited_at, lower(regexp_replace(action, '^[\t-\r\x1c-\x1f\x85\p{Z}]+|[\t-\r\x1c-\x1f\x85\p{Z}]+$', '', 'g')) AS action, text
 FROM (SELECT DISTINCT ON (edit_id) * FROM line_edits) e
-WHERE lower(trim(action)) IN ('replace', 'delete')
+WHERE lower(regexp_replace(action, '^[\t-\r\x1c-\x1f\x85\p{Z}]+|[\t-\r\x1c-\x1f\x85\p{Z}]+$', '', 'g')) IN ('replace', 'delete')
   AND NOT EXISTS (SELECT 1 FROM news_lines n WHERE n.file_name = e.file_name AND n.line_no = e.line_no)"""
 
 _HITS = SEARCH_LOG_BATCH_SQL.rsplit("\nSELECT r.request_id", 1)[0] + r""",
