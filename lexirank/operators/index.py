@@ -153,6 +153,19 @@ def build_postings(docs: DataFrame, lex: Lexicon) -> DataFrame:
     return with_norms(kept.select("doc_id", "term", "tf")).select(*POSTINGS_COLUMNS)
 
 
+def build_search_tables(docs: DataFrame, lex: Lexicon) -> tuple[DataFrame, DataFrame]:
+    """(postings, norms) for scoring: doc_id, term, tf and doc_id, norm2.
+
+    Keeping the norms in their own table avoids shuffling every posting by
+    document to attach a per-row norm: the norms come from one partially
+    aggregated pass (a few rows per document and task), and a search joins
+    them only to the documents it scores.
+    """
+    counts = stable(term_counts(docs, lex))
+    kept = restrict_to_vocabulary(counts, lex).select("doc_id", "term", "tf")
+    return kept, document_norms(kept)
+
+
 def vocabulary(postings: DataFrame) -> DataFrame:
     """V: every term with a posting (each term of V occurs in some document)."""
     return postings.select("term").distinct()

@@ -72,7 +72,11 @@ def in_vocabulary(qvec: DataFrame, postings: DataFrame, known_rows: int | None =
 
 
 def cosine_scores(
-    postings: DataFrame, qvec: DataFrame, features: bool = False, known_rows: int | None = None
+    postings: DataFrame,
+    qvec: DataFrame,
+    features: bool = False,
+    known_rows: int | None = None,
+    norms: DataFrame | None = None,
 ) -> DataFrame:
     """qid, doc_id, score for every (query, document) pair sharing a term.
 
@@ -81,14 +85,19 @@ def cosine_scores(
     rows also carry dot, matched (query terms found), norm2 and qnorm2.
     ``known_rows`` bounds the rows of ``qvec`` when the query is known on
     the driver; otherwise its size is checked before it is broadcast.
+    Document norms come from ``postings.norm2`` or, when given, from the
+    ``norms`` table (doc_id, norm2), joined only to the scored documents.
     """
     qv, _ = _lookup_side(qvec.select("qid", "term", "weight"), known_rows)
     qnorm = qv.groupBy("qid").agg(F.sum(F.col("weight") * F.col("weight")).alias("qnorm2"))
+    keys = ["qid", "doc_id"] if norms is not None else ["qid", "doc_id", "norm2"]
     dots = (
         postings.join(qv, "term")
-        .groupBy("qid", "doc_id", "norm2")
+        .groupBy(*keys)
         .agg(F.sum(F.col("tf") * F.col("weight")).alias("dot"), F.count(F.lit(1)).alias("matched"))
     )
+    if norms is not None:
+        dots = dots.join(norms.select("doc_id", "norm2"), "doc_id")
     divisor = F.sqrt(F.col("norm2").cast("double") * F.col("qnorm2").cast("double"))
     score = F.when(divisor > 0, F.col("dot").cast("double") / divisor).otherwise(F.lit(0.0))
     scored = dots.join(F.broadcast(qnorm), "qid").withColumn("score", score)
@@ -118,22 +127,22 @@ def rank_hits(scores: DataFrame, k: int, keys: Sequence[str] = ("qid",)) -> Data
     )
 
 
-def keyword_search(postings: DataFrame, terms: Sequence[str], k: int = 10) -> DataFrame:
+def keyword_search(postings: DataFrame, terms: Sequence[str], k: int = 10, norms: DataFrame | None = None) -> DataFrame:
     """rank, doc_id, score of the best ``k`` documents for one keyword list."""
     spark = postings.sparkSession
     queries = query_table(spark, [(0, list(terms))], "qid BIGINT, terms ARRAY<STRING>")
     bound = len(terms)
     qvec = in_vocabulary(keyword_query_vector(queries), postings, bound)
-    return rank_hits(cosine_scores(postings, qvec, known_rows=bound), k).select("rank", "doc_id", "score")
+    return rank_hits(cosine_scores(postings, qvec, known_rows=bound, norms=norms), k).select("rank", "doc_id", "score")
 
 
-def text_scores(postings: DataFrame, lex: Lexicon, query_text: str) -> DataFrame:
+def text_scores(postings: DataFrame, lex: Lexicon, query_text: str, norms: DataFrame | None = None) -> DataFrame:
     """doc_id, score for the documents sharing a term with one free-text query."""
     spark = postings.sparkSession
     queries = query_table(spark, [(0, query_text)], "qid BIGINT, text STRING")
     bound = len(query_text or "")  # a piece has at least one character
     qvec = in_vocabulary(text_query_vector(queries, lex), postings, bound)
-    return cosine_scores(postings, qvec, known_rows=bound).select("doc_id", "score")
+    return cosine_scores(postings, qvec, known_rows=bound, norms=norms).select("doc_id", "score")
 
 
 def score_all_documents(docs: DataFrame, scores: DataFrame) -> DataFrame:
@@ -148,7 +157,7 @@ def attach_text(hits: DataFrame, docs: DataFrame, columns: Sequence[str] = ("fil
     return docs.select("doc_id", *columns).join(F.broadcast(hits), "doc_id")
 
 
-def more_like_this(postings: DataFrame, source_doc: int, k: int = 10) -> DataFrame:
+def more_like_this(postings: DataFrame, source_doc: int, k: int = 10, norms: DataFrame | None = None) -> DataFrame:
     """rank, doc_id, score of the ``k`` documents closest to a source document.
 
     The source's terms (one document's worth, size-checked) are broadcast
@@ -157,7 +166,7 @@ def more_like_this(postings: DataFrame, source_doc: int, k: int = 10) -> DataFra
     source = postings.filter(F.col("doc_id") == F.lit(source_doc)).select(
         F.lit(0).cast("long").alias("qid"), "term", F.col("tf").alias("weight")
     )
-    scores = cosine_scores(postings, source).filter(F.col("doc_id") != F.lit(source_doc))
+    scores = cosine_scores(postings, source, norms=norms).filter(F.col("doc_id") != F.lit(source_doc))
     return rank_hits(scores, k).select("rank", "doc_id", "score")
 
 
@@ -178,7 +187,9 @@ def query_keys(requests: DataFrame) -> DataFrame:
     return requests.withColumn("qmode", F.col("mode_norm")).withColumn("qkey", qkey)
 
 
-def search_requests(requests: DataFrame, postings: DataFrame, lex: Lexicon, features: bool = False) -> DataFrame:
+def search_requests(
+    requests: DataFrame, postings: DataFrame, lex: Lexicon, features: bool = False, norms: DataFrame | None = None
+) -> DataFrame:
     """request_id, rank, doc_id, score: top-k_eff hits of every normalized request.
 
     With ``features`` each hit also carries the scoring features of
@@ -200,7 +211,7 @@ def search_requests(requests: DataFrame, postings: DataFrame, lex: Lexicon, feat
         lex,
     )
     qvec = in_vocabulary(kw.unionByName(tx), postings)
-    hits = rank_hits(cosine_scores(postings, qvec, features), max_k)
+    hits = rank_hits(cosine_scores(postings, qvec, features, norms=norms), max_k)
     asked = keyed.join(distinct.select("qmode", "qkey", "qid"), ["qmode", "qkey"]).select(
         "request_id", "qid", "k_eff"
     )

@@ -40,31 +40,33 @@ def collection_lexicon(spark: SparkSession) -> Lexicon:
     return Lexicon.build(stop, lemmas)
 
 
-def collection_index(spark: SparkSession, folder: str) -> tuple[DataFrame, Lexicon, DataFrame]:
+def collection_index(spark: SparkSession, folder: str) -> tuple[DataFrame, Lexicon, DataFrame, DataFrame]:
+    """(documents, lexicon, postings, norms) of the collection, postings materialized."""
     # A small Parquet file may arrive as one partition; spread it before tokenizing.
     docs = collection_documents(spark, folder).repartition("doc_id")
     lex = collection_lexicon(spark)
-    postings = stable(index.build_postings(docs, lex))
-    return docs, lex, postings
+    postings, _ = index.build_search_tables(docs, lex)
+    postings = stable(postings)
+    return docs, lex, postings, index.document_norms(postings)
 
 
 def documents_term_search(
     spark: SparkSession, folder: str, terms: Sequence[str] = tuple(COLLECTION_TERMS), k: int = 10
 ) -> DataFrame:
     """rank, doc_id, score, text: the k best documents for a keyword list."""
-    docs, _, postings = collection_index(spark, folder)
-    hits = search.keyword_search(postings, list(terms), k)
+    docs, _, postings, norms = collection_index(spark, folder)
+    hits = search.keyword_search(postings, list(terms), k, norms)
     return search.attach_text(hits, docs, ("text",)).select("rank", "doc_id", "score", "text")
 
 
 def benchmark_text_search(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """item_id, rank, doc_id, score: the k best documents for every benchmark text."""
-    _, lex, postings = collection_index(spark, folder)
+    _, lex, postings, norms = collection_index(spark, folder)
     items = read_table(spark, folder, "benchmark").select(
         F.col("item_id").alias("qid"), F.coalesce("text", F.lit("")).alias("text")
     )
     qvec = search.in_vocabulary(search.text_query_vector(items, lex), postings)
-    hits = search.rank_hits(search.cosine_scores(postings, qvec), k)
+    hits = search.rank_hits(search.cosine_scores(postings, qvec, norms=norms), k)
     return hits.select(F.col("qid").alias("item_id"), "rank", "doc_id", "score")
 
 

@@ -34,17 +34,20 @@ def news_lexicon(spark: SparkSession, folder: str, lists: Sequence[str] = lexico
     return lexicon.build_lexicon(read_table(spark, folder, "stop_lines"), read_table(spark, folder, "lemma_lines"), lists)
 
 
-def news_index(spark: SparkSession, folder: str) -> tuple[DataFrame, Lexicon, DataFrame]:
-    """(documents, lexicon, postings), the postings materialized for repeated reads.
-
-    The document table stays lazy: the numbering is materialized once, the
-    text is read by the index build only, and later steps that need a few
-    columns (ids, outlet, arrival time) shuffle only those.
+def news_index(spark: SparkSession, folder: str) -> tuple[DataFrame, Lexicon, DataFrame, DataFrame]:
+    """(documents, lexicon, postings, norms) for searching.
+
+    postings (doc_id, term, tf) are materialized for repeated reads; norms
+    (doc_id, norm2) are one partially aggregated pass over them. The
+    document table stays lazy: the numbering is materialized once, the text
+    is read by the index build only, and later steps that need a few columns
+    (ids, outlet, arrival time) shuffle only those.
     """
     docs = news_documents(spark, folder)
     lex = news_lexicon(spark, folder)
-    postings = stable(index.build_postings(docs, lex))
-    return docs, lex, postings
+    postings, _ = index.build_search_tables(docs, lex)
+    postings = stable(postings)
+    return docs, lex, postings, index.document_norms(postings)
 
 
 def news_requests(spark: SparkSession, folder: str) -> DataFrame:
@@ -219,17 +222,17 @@ def running_term_count(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_terms_per_outlet(spark: SparkSession, folder: str) -> DataFrame:
-    docs, _, postings = news_index(spark, folder)
+    docs, _, postings, norms = news_index(spark, folder)
     return index.top_terms_per_outlet(postings, docs)
 
 
 def vocabulary_growth_by_day(spark: SparkSession, folder: str) -> DataFrame:
-    docs, _, postings = news_index(spark, folder)
+    docs, _, postings, norms = news_index(spark, folder)
     return index.vocabulary_growth_by_day(postings, docs)
 
 
 def dense_document_vectors(spark: SparkSession, folder: str, dims: Sequence[str] | None = None) -> DataFrame:
-    docs, _, postings = news_index(spark, folder)
+    docs, _, postings, norms = news_index(spark, folder)
     wanted = sorted(set(default_terms(spark, folder) if dims is None else dims))
     in_v = [r["term"] for r in postings.filter(F.col("term").isin(wanted)).select("term").distinct().collect()]
     return index.dense_vectors(docs, postings, sorted(in_v))
@@ -239,7 +242,7 @@ def term_postings_lookup(spark: SparkSession, folder: str, term: str | None = No
     if term is None:
         terms = default_terms(spark, folder)
         term = terms[0] if terms else ""
-    docs, _, postings = news_index(spark, folder)
+    docs, _, postings, norms = news_index(spark, folder)
     return index.term_postings(postings, docs, term)
 
 
@@ -260,21 +263,21 @@ def incremental_index_update(spark: SparkSession, folder: str) -> DataFrame:
 
 def term_list_search(spark: SparkSession, folder: str, terms: Sequence[str] | None = None, k: int = 10) -> DataFrame:
     terms = default_terms(spark, folder) if terms is None else list(terms)
-    docs, _, postings = news_index(spark, folder)
-    hits = stable(search.keyword_search(postings, terms, k))
+    docs, _, postings, norms = news_index(spark, folder)
+    hits = stable(search.keyword_search(postings, terms, k, norms))
     texts = corpus.fetch_texts(read_table(spark, folder, "news_lines"), docs, hits)
     return texts.join(F.broadcast(hits), "doc_id").select("rank", "doc_id", "file_name", "line_no", "score", "text")
 
 
 def free_text_scoring(spark: SparkSession, folder: str, query_text: str | None = None) -> DataFrame:
     query_text = default_text(spark, folder) if query_text is None else query_text
-    docs, lex, postings = news_index(spark, folder)
-    return search.score_all_documents(docs, search.text_scores(postings, lex, query_text))
+    docs, lex, postings, norms = news_index(spark, folder)
+    return search.score_all_documents(docs, search.text_scores(postings, lex, query_text, norms))
 
 
 def matrix_and_query_vector_export(spark: SparkSession, folder: str, query_text: str | None = None) -> DataFrame:
     query_text = default_text(spark, folder) if query_text is None else query_text
-    _, lex, postings = news_index(spark, folder)
+    _, lex, postings, norms = news_index(spark, folder)
     q = spark.createDataFrame([(0, query_text)], "qid BIGINT, text STRING")
     qvec = search.in_vocabulary(search.text_query_vector(q, lex), postings, len(query_text))
     doc_rows = postings.select(F.lit("doc").alias("kind"), "doc_id", "term", F.col("tf").alias("count"))
@@ -285,8 +288,8 @@ def matrix_and_query_vector_export(spark: SparkSession, folder: str, query_text:
 
 
 def more_like_this(spark: SparkSession, folder: str, doc_id: int = 0, k: int = 10) -> DataFrame:
-    _, _, postings = news_index(spark, folder)
-    return search.more_like_this(postings, doc_id, k)
+    _, _, postings, norms = news_index(spark, folder)
+    return search.more_like_this(postings, doc_id, k, norms)
 
 
 def normalize_search_requests(spark: SparkSession, folder: str) -> DataFrame:
@@ -294,9 +297,9 @@ def normalize_search_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _batch(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, Lexicon, DataFrame, DataFrame]:
-    docs, lex, postings = news_index(spark, folder)
+    docs, lex, postings, norms = news_index(spark, folder)
     reqs = stable(news_requests(spark, folder))
-    hits = search.search_requests(reqs, postings, lex)
+    hits = search.search_requests(reqs, postings, lex, norms=norms)
     return docs, lex, postings, reqs, hits
 
 
@@ -315,7 +318,7 @@ def outlet_exposure(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def query_terms_outside_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
-    _, lex, postings = news_index(spark, folder)
+    _, lex, postings, norms = news_index(spark, folder)
     return requests.terms_outside_vocabulary(news_requests(spark, folder), lex, postings)
 
 
@@ -333,11 +336,11 @@ def judgment_disagreements(spark: SparkSession, folder: str) -> DataFrame:
 
 def search_quality_evaluation(spark: SparkSession, folder: str) -> DataFrame:
     judgments = read_table(spark, folder, "judgments")
-    docs, lex, postings = news_index(spark, folder)
+    docs, lex, postings, norms = news_index(spark, folder)
     reqs = stable(
         news_requests(spark, folder).join(judgments.select("request_id").distinct(), "request_id", "left_semi")
     )
-    hits = search.search_requests(reqs, postings, lex)
+    hits = search.search_requests(reqs, postings, lex, norms=norms)
     return requests.evaluate_hits(reqs, judgments, docs, hits)
 
 
@@ -357,13 +360,13 @@ def orphan_line_edits(spark: SparkSession, folder: str) -> DataFrame:
 
 def kmeans_line_clusters(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """doc_id, cluster: documents grouped by the direction of their term-count vectors."""
-    _, _, postings = news_index(spark, folder)
+    _, _, postings, norms = news_index(spark, folder)
     return learn.kmeans_clusters(postings, k)
 
 
 def topic_model_lines(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """doc_id, topic, mixture: each document's LDA topic mixture and its main topic."""
-    _, _, postings = news_index(spark, folder)
+    _, _, postings, norms = news_index(spark, folder)
     return learn.topic_mixtures(postings, k)[0]
 
 
@@ -375,9 +378,9 @@ def learned_ranking_from_judgments(spark: SparkSession, folder: str) -> DataFram
     relevance (ties keep the cosine order).
     """
     judgments = read_table(spark, folder, "judgments")
-    docs, lex, postings = news_index(spark, folder)
+    docs, lex, postings, norms = news_index(spark, folder)
     reqs = stable(news_requests(spark, folder))
-    hits = stable(search.search_requests(reqs, postings, lex, features=True))
+    hits = stable(search.search_requests(reqs, postings, lex, features=True, norms=norms))
     grades = requests.latest_grades(judgments).join(
         docs.select("doc_id", "file_name", "line_no"), ["file_name", "line_no"]
     ).select("request_id", "doc_id", "grade")

@@ -16,7 +16,7 @@ from lexirank.sources import read_table
 
 @pytest.fixture(scope="module")
 def built(spark, sf0001):
-    docs, lex, postings = news.news_index(spark, sf0001)
+    docs, lex, postings, _ = news.news_index(spark, sf0001)
     return docs, lex, postings
 
 
