@@ -144,4 +144,5 @@ def quality_score(model: AdditiveModel, features: tuple[str, ...] = FEATURES) ->
     def score(*columns: pd.Series) -> pd.Series:
         return pd.Series(model.score(np.column_stack([c.to_numpy(float) for c in columns])))
 
-    return score(*[F.col(f).cast("double") for f in features])
+    # Spark would move a filter on a repeatable score below the measures and compute them anew for each mention.
+    return score.asNondeterministic()(*[F.col(f).cast("double") for f in features])
