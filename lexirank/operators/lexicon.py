@@ -34,13 +34,22 @@ def stop_list(stop_lines: DataFrame, lists: Sequence[str] = DEFAULT_STOP_LISTS)
 
 
 def _json_entries(stop_json: DataFrame) -> DataFrame:
-    objects = F.from_json("content", "array<string>")
-    keys = F.transform("_objects", lambda o: F.json_object_keys(o))
-    return stop_json.select("file_name", objects.alias("_objects")).select(
-        "file_name",
-        "_objects",
-        keys.alias("_keys"),
+    """file_name, _entries (a map per array element) and reason, NULL for files that are arrays of string-to-string objects."""
+    # The parser stops after the first value; inside brackets, anything that follows it is an error or a second element.
+    values = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), "content", F.lit("]"))), "$", "array<variant>")
+    parsed = stop_json.withColumn("_json", F.when(F.size(values) == 1, F.get(values, 0)))
+    elements = F.try_variant_get("_json", "$", "array<variant>")
+    maps = F.transform(elements, lambda e: F.try_variant_get(e, "$", "map<string,variant>"))
+    text_only = F.forall(
+        "_entries", lambda m: F.forall(F.map_values(m), lambda v: F.coalesce(F.schema_of_variant(v) == "STRING", F.lit(False)))
     )
+    reason = (
+        F.when(F.col("_json").isNull(), F.lit("not valid JSON"))
+        .when(F.col("_entries").isNull(), F.lit("not a JSON array"))
+        .when(F.exists("_entries", lambda m: m.isNull()), F.lit("array element is not an object"))
+        .when(~text_only, F.lit("entry is not mapped to a string"))
+    )
+    return parsed.withColumn("_entries", maps).select("file_name", "_entries", reason.alias("reason"))
 
 
 def stop_list_json(stop_json: DataFrame) -> DataFrame:
@@ -49,11 +58,11 @@ def stop_list_json(stop_json: DataFrame) -> DataFrame:
     Keys are the entries; values are ignored. Unreadable files give no rows
     (see :func:`stop_list_json_rejects`).
     """
-    parsed = _json_entries(stop_json)
-    valid = F.col("_objects").isNotNull() & F.forall("_keys", lambda k: k.isNotNull())
+    keys = F.flatten(F.transform("_entries", lambda m: F.map_keys(m)))
     return (
-        parsed.filter(valid)
-        .select("file_name", F.explode(F.flatten("_keys")).alias("_key"))
+        _json_entries(stop_json)
+        .filter(F.col("reason").isNull())
+        .select("file_name", F.explode(keys).alias("_key"))
         .select("file_name", lower_full("_key").alias("word"))
         .filter(F.col("word") != "")
         .distinct()
@@ -61,13 +70,8 @@ def stop_list_json(stop_json: DataFrame) -> DataFrame:
 
 
 def stop_list_json_rejects(stop_json: DataFrame) -> DataFrame:
-    """JSON stop-list files that are not arrays of objects, with the reason."""
-    parsed = _json_entries(stop_json)
-    reason = (
-        F.when(F.col("_objects").isNull(), F.lit("not a JSON array"))
-        .when(~F.forall("_keys", lambda k: k.isNotNull()), F.lit("array element is not an object"))
-    )
-    return parsed.select("file_name", reason.alias("reason")).filter(F.col("reason").isNotNull())
+    """JSON stop-list files that are not arrays of string-to-string objects, with the reason."""
+    return _json_entries(stop_json).select("file_name", "reason").filter(F.col("reason").isNotNull())
 
 
 def stop_list_comparison(text_list: DataFrame, json_list: DataFrame) -> DataFrame:
@@ -164,11 +168,10 @@ class Lexicon:
         l_ = lemmas.select("form", "lemma").cache()
         s_small = s.count() <= limit
         l_small = l_.count() <= limit
-        if not s_small:
-            raise ValueError("stop list larger than the broadcast limit; raise lexirank.maxBroadcastRows")
-        sub = l_.join(F.broadcast(s.withColumnRenamed("word", "form")), "form", "left_semi")
+        ship = F.broadcast if s_small else lambda table: table  # above the limit the joins are shuffled
+        sub = l_.join(ship(s.withColumnRenamed("word", "form")), "form", "left_semi")
         terms = (
-            s.join(F.broadcast(sub), s.word == sub.form, "left")
+            s.join(ship(sub), s.word == sub.form, "left")
             .select(F.coalesce(F.col("lemma"), F.col("word")).alias("term"))
             .distinct()
         )
@@ -181,7 +184,7 @@ class Lexicon:
         return F.broadcast(self.lemmas) if self.lemmas_broadcast else self.lemmas
 
     def stop_terms_table(self) -> DataFrame:
-        return F.broadcast(self.stop_terms)
+        return F.broadcast(self.stop_terms) if self.stop_broadcast else self.stop_terms
 
 
 def build_lexicon(

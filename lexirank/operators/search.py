@@ -24,6 +24,9 @@ from lexirank.operators.index import with_lemma
 from lexirank.operators.lexicon import Lexicon
 from lexirank.session import max_broadcast_rows, small_side, stable
 
+# Parts in which the hits of one query are ranked before they meet.
+RANK_BUCKETS = 32
+
 
 def keyword_query_vector(queries: DataFrame, terms_col: str = "terms") -> DataFrame:
     """qid, term, weight = 1 for each distinct keyword (verbatim, no case change)."""
@@ -88,8 +91,9 @@ def cosine_scores(
     Document norms come from ``postings.norm2`` or, when given, from the
     ``norms`` table (doc_id, norm2), joined only to the scored documents.
     """
-    qv, _ = _lookup_side(qvec.select("qid", "term", "weight"), known_rows)
+    qv, small = _lookup_side(qvec.select("qid", "term", "weight"), known_rows)
     qnorm = qv.groupBy("qid").agg(F.sum(F.col("weight") * F.col("weight")).alias("qnorm2"))
+    qnorm = F.broadcast(qnorm) if small else qnorm  # no more rows than the query vectors
     keys = ["qid", "doc_id"] if norms is not None else ["qid", "doc_id", "norm2"]
     dots = (
         postings.join(qv, "term")
@@ -100,7 +104,7 @@ def cosine_scores(
         dots = dots.join(norms.select("doc_id", "norm2"), "doc_id")
     divisor = F.sqrt(F.col("norm2").cast("double") * F.col("qnorm2").cast("double"))
     score = F.when(divisor > 0, F.col("dot").cast("double") / divisor).otherwise(F.lit(0.0))
-    scored = dots.join(F.broadcast(qnorm), "qid").withColumn("score", score)
+    scored = dots.join(qnorm, "qid").withColumn("score", score)
     if features:
         return scored.select("qid", "doc_id", "score", "dot", "matched", "norm2", "qnorm2")
     return scored.select("qid", "doc_id", "score")
@@ -118,13 +122,18 @@ def query_table(spark, rows: Sequence[tuple], schema: str) -> DataFrame:
 
 def rank_hits(scores: DataFrame, k: int, keys: Sequence[str] = ("qid",)) -> DataFrame:
     """Keep score > 0 and the ``k`` best per query: score rounded to 6 places
-    descending, then doc_id ascending; adds rank from 1."""
-    order = Window.partitionBy(*keys).orderBy(F.desc(F.round("score", 6)), F.asc("doc_id"))
-    return (
-        filter_matches(scores)
-        .withColumn("rank", F.row_number().over(order).cast("long"))
-        .filter(F.col("rank") <= F.lit(k))
-    )
+    descending, then doc_id ascending; adds rank from 1.
+
+    The hits of a query are ranked in RANK_BUCKETS parts first, so that one
+    task gets at most RANK_BUCKETS * k of them, whatever k is.
+    """
+    best_first = (F.desc(F.round("score", 6)), F.asc("doc_id"))
+    bucket = F.pmod(F.xxhash64("doc_id"), F.lit(RANK_BUCKETS))
+    ranked = filter_matches(scores).withColumn("_bucket", bucket)
+    for parts in ((*keys, "_bucket"), keys):
+        order = Window.partitionBy(*parts).orderBy(*best_first)
+        ranked = ranked.withColumn("rank", F.row_number().over(order).cast("long")).filter(F.col("rank") <= F.lit(k))
+    return ranked.drop("_bucket")
 
 
 def keyword_search(postings: DataFrame, terms: Sequence[str], k: int = 10, norms: DataFrame | None = None) -> DataFrame:

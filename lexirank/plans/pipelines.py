@@ -9,6 +9,8 @@ uninterrupted one would.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,6 +64,11 @@ def publish_index(spark: SparkSession, counts: DataFrame, lex: Lexicon, out_dir:
     return stored
 
 
+def batch_order(name: str) -> list[tuple[int, str]]:
+    """Sort key of batch names: batch 9 comes before batch 10."""
+    return [(int(part), "") if part.isdigit() else (-1, part) for part in re.split(r"([0-9]+)", name) if part]
+
+
 def update_index(
     spark: SparkSession,
     out_dir: str,
@@ -77,11 +84,11 @@ def update_index(
     V, postings and norms are re-derived from the updated counts, since a
     change anywhere can move a stop-word lemma in or out of V. The result is
     stored under the batch name, so a rerun of the same batch changes nothing.
-    Batch names must sort in the order the batches are applied.
+    Batches are applied in the order of their names, numbers in them by value.
     """
     target = f"{out_dir}/counts_after/batch={batch}"
     if not is_complete(spark, target):
-        earlier = [p for p in _applied_batches(spark, out_dir) if p < batch]
+        earlier = sorted((p for p in _applied_batches(spark, out_dir) if batch_order(p) < batch_order(batch)), key=batch_order)
         base = f"{out_dir}/counts_after/batch={earlier[-1]}" if earlier else f"{out_dir}/counts"
         current = read_output(spark, base)
         keep = current.join(changed_ids.select("doc_id"), "doc_id", "left_anti")
