@@ -512,7 +512,8 @@ LOAD_STOP_LIST_JSON_SQL = "WITH" + _JSON_LISTS + "\nSELECT file_name, word FROM
 
 STOP_LIST_JSON_REJECTS_SQL = (
     "WITH" + _JSON_LISTS + r"""
-SELECT file_name, CASE WHEN j IS NULL THEN 'not a JSON array' ELSE 'array element is not an object' END AS reason
+SELECT file_name, CASE WHEN NOT json_valid(content) THEN 'not valid JSON' WHEN j IS NULL THEN 'not a JSON array'
+                       ELSE 'array element is not an object' END AS reason
 FROM parsed WHERE j IS NULL OR file_name IN (SELECT file_name FROM bad_elems)"""
 )
 
