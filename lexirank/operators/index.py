@@ -100,20 +100,20 @@ def lemmatized_tokens(docs: DataFrame, lex: Lexicon) -> DataFrame:
     return occ.select("doc_id", "pos", "token", "lemma", "is_stop")
 
 
-def term_counts(docs: DataFrame, lex: Lexicon) -> DataFrame:
-    """doc_id, term, tf, has_content for every lemma of every document.
+def term_counts(docs: DataFrame, lex: Lexicon, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """keys, term, tf, has_content for every lemma of every document, or of every group of them with the same ``keys``.
 
-    ``has_content`` is true when some non-stop token of the document gives
-    the term. One shuffle, with map-side partial aggregation.
+    ``has_content`` is true when some non-stop token of the group gives the
+    term. One shuffle, with map-side partial aggregation.
     """
-    occ = docs.select("doc_id", F.explode(tokens("text")).alias("token"))
+    occ = docs.select(*keys, F.explode(tokens("text")).alias("token"))
     if lex.lemmas_broadcast:
         occ = occ.withColumn("_c", F.lit(1).cast("long"))
     else:
-        # Shrink to distinct (document, token) pairs before a shuffled lookup.
-        occ = occ.groupBy("doc_id", "token").agg(F.count(F.lit(1)).alias("_c"))
+        # Shrink to distinct tokens of a group before a shuffled lookup.
+        occ = occ.groupBy(*keys, "token").agg(F.count(F.lit(1)).alias("_c"))
     occ = with_stop_flag(with_lemma(occ, "token", lex, "_term"), "token", lex)
-    return occ.groupBy("doc_id", F.col("_term").alias("term")).agg(
+    return occ.groupBy(*keys, F.col("_term").alias("term")).agg(
         F.sum("_c").alias("tf"), F.max(~F.col("is_stop")).alias("has_content")
     )
 
@@ -233,18 +233,15 @@ def running_term_count(docs: DataFrame, lex: Lexicon) -> DataFrame:
     return kept.select("doc_id", "pos", "term", "n")
 
 
-def top_terms_per_outlet(postings: DataFrame, docs: DataFrame, n: int = 20) -> DataFrame:
+def top_terms_per_outlet(docs: DataFrame, lex: Lexicon, n: int = 20) -> DataFrame:
     """outlet, rank, term, n: the ``n`` most frequent V terms of each outlet's documents.
 
-    The per-outlet ranking is a row_number with a literal bound, which Spark
-    turns into a partial group limit before the shuffle, so even an outlet
-    with a third of the corpus sends at most ``n`` rows per task.
+    Terms are counted by outlet at once, without an index of the documents.
+    The ranking is a row_number with a literal bound, which Spark turns into
+    a partial group limit before the shuffle, so even an outlet with a third
+    of the corpus sends at most ``n`` rows per task.
     """
-    per_outlet = (
-        postings.join(docs.select("doc_id", "outlet"), "doc_id")
-        .groupBy("outlet", "term")
-        .agg(F.sum("tf").alias("n"))
-    )
+    per_outlet = restrict_to_vocabulary(stable(term_counts(docs, lex, ["outlet"])), lex).withColumnRenamed("tf", "n")
     order = Window.partitionBy("outlet").orderBy(F.desc("n"), F.asc("term"))
     return (
         per_outlet.withColumn("rank", F.row_number().over(order))
@@ -253,15 +250,11 @@ def top_terms_per_outlet(postings: DataFrame, docs: DataFrame, n: int = 20) -> D
     )
 
 
-def vocabulary_growth_by_day(postings: DataFrame, docs: DataFrame) -> DataFrame:
+def vocabulary_growth_by_day(docs: DataFrame, lex: Lexicon) -> DataFrame:
     """day, documents, new_terms, cumulative_terms over the UTC arrival days."""
-    dated = docs.select("doc_id", utc_date(F.col("arrived_at")).alias("day"))
-    first_day = (
-        postings.select("doc_id", "term")
-        .join(dated, "doc_id")
-        .groupBy("term")
-        .agg(F.min("day").alias("day"))
-    )
+    dated = docs.withColumn("day", utc_date(F.col("arrived_at")))
+    per_day_terms = restrict_to_vocabulary(stable(term_counts(dated, lex, ["day"])), lex)
+    first_day = per_day_terms.groupBy("term").agg(F.min("day").alias("day"))
     new_terms = first_day.groupBy("day").agg(F.count(F.lit(1)).alias("new_terms"))
     per_day = dated.groupBy("day").agg(F.count(F.lit(1)).alias("documents"))
     upto = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)

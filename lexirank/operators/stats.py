@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from lexirank.functions import has_letter, is_blank, raw_words, tokens
 from lexirank.operators.index import token_occurrences, with_stop_flag
 from lexirank.operators.lexicon import Lexicon
+from lexirank.session import stable
 
 _SPACE_NOT_CR = r"\t\n\x0b\x0c\x1c-\x1f\x85\p{Z}"
 
@@ -258,3 +259,47 @@ def approx_length_quantiles(lines: DataFrame, accuracy: int = 10_000) -> DataFra
             F.col("_q")[2].cast("long").alias("p99"),
         )
     )
+
+
+def corpus_word_totals(news_lines: DataFrame) -> DataFrame:
+    """documents, words, distinct_words: one row, zeros for an empty corpus.
+
+    Copies of a line add no distinct word, so only the other two figures
+    need deduplicated lines.
+    """
+    zero = F.lit(0).cast("long")
+    sizes = line_figures(news_lines).agg(
+        F.count(F.lit(1)).alias("documents"), F.coalesce(F.sum("words"), zero).alias("words"), zero.alias("distinct_words")
+    )
+    distinct = distinct_words(news_lines).agg(
+        zero.alias("documents"), zero.alias("words"), F.count(F.lit(1)).alias("distinct_words")
+    )
+    return sizes.unionByName(distinct).agg(*[F.sum(c).alias(c) for c in ("documents", "words", "distinct_words")])
+
+
+def collocations(lines: DataFrame, min_count: int = 5) -> DataFrame:
+    """first_word, second_word, n, pmi of neighbouring words found together at least ``min_count`` times.
+
+    pmi = log2(n * N / (n_first * n_second)): how much more often than by
+    chance, over all N pairs, rare ones included. Numbers and punctuation
+    separate words.
+    """
+    split = lines.select(tokens("text").alias("first_word")).withColumn(
+        "second_word", F.slice("first_word", F.lit(2), F.size("first_word"))
+    )
+    neighbours = split.select(F.inline(F.arrays_zip("first_word", "second_word")))
+    pairs = stable(
+        neighbours.filter(has_letter("first_word") & has_letter("second_word"))
+        .groupBy("first_word", "second_word")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    total = pairs.agg(F.sum("n")).first()[0] or 0
+    firsts = pairs.groupBy("first_word").agg(F.sum("n").alias("n_first"))
+    seconds = pairs.groupBy("second_word").agg(F.sum("n").alias("n_second"))
+    chance = F.col("n_first").cast("double") * F.col("n_second")
+    return (
+        pairs.filter(F.col("n") >= min_count)
+        .join(firsts, "first_word")
+        .join(seconds, "second_word")
+        .select("first_word", "second_word", "n", F.log2(F.col("n") * F.lit(float(total)) / chance).alias("pmi"))
+    )

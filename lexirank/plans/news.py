@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexirank.operators import corpus, duplicates, edits, index, learn, lexicon, requests, search, stats
+from lexirank.operators import corpus, duplicates, edits, index, learn, lexicon, relevance, requests, search, stats
 from lexirank.operators.lexicon import Lexicon
 from lexirank.session import checkpoint_dir, stable
 from lexirank.sources import read_table
@@ -128,6 +128,14 @@ def distinct_words(spark: SparkSession, folder: str) -> DataFrame:
     return stats.distinct_words(read_table(spark, folder, "news_lines"))
 
 
+def corpus_word_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.corpus_word_totals(read_table(spark, folder, "news_lines"))
+
+
+def collocations(spark: SparkSession, folder: str, min_count: int = 5) -> DataFrame:
+    return stats.collocations(_lines(spark, folder), min_count)
+
+
 def approx_distinct_words(spark: SparkSession, folder: str) -> DataFrame:
     return stats.approx_distinct_words(read_table(spark, folder, "news_lines"))
 
@@ -222,13 +230,11 @@ def running_term_count(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_terms_per_outlet(spark: SparkSession, folder: str) -> DataFrame:
-    docs, _, postings, norms = news_index(spark, folder)
-    return index.top_terms_per_outlet(postings, docs)
+    return index.top_terms_per_outlet(_lines(spark, folder), news_lexicon(spark, folder))
 
 
 def vocabulary_growth_by_day(spark: SparkSession, folder: str) -> DataFrame:
-    docs, _, postings, norms = news_index(spark, folder)
-    return index.vocabulary_growth_by_day(postings, docs)
+    return index.vocabulary_growth_by_day(_lines(spark, folder), news_lexicon(spark, folder))
 
 
 def dense_document_vectors(spark: SparkSession, folder: str, dims: Sequence[str] | None = None) -> DataFrame:
@@ -374,27 +380,40 @@ def learned_ranking_from_judgments(spark: SparkSession, folder: str) -> DataFram
     """request_id, doc_id, rank, score, relevance, new_rank for every logged request's hits.
 
     A gradient-boosted model learns the assessors' grades from the scoring
-    features of judged hits, then orders each request's hits by predicted
-    relevance (ties keep the cosine order).
+    features of the judged pairs, then orders each request's hits by
+    predicted relevance (ties keep the cosine order).
     """
-    judgments = read_table(spark, folder, "judgments")
     docs, lex, postings, norms = news_index(spark, folder)
     reqs = stable(news_requests(spark, folder))
     hits = stable(search.search_requests(reqs, postings, lex, features=True, norms=norms))
-    grades = requests.latest_grades(judgments).join(
-        docs.select("doc_id", "file_name", "line_no"), ["file_name", "line_no"]
-    ).select("request_id", "doc_id", "grade")
-    judged_hits = hits.join(grades.select("request_id").distinct(), "request_id", "left_semi")
-    # Examples: every judged pair (a judged line the search missed has zero
-    # scoring features) and every hit of a judged request (unjudged: grade 0).
-    examples = judged_hits.join(grades, ["request_id", "doc_id"], "full_outer").select(
-        "request_id",
-        "doc_id",
-        F.coalesce("grade", F.lit(0)).alias("grade"),
-        F.coalesce("rank", F.lit(1_000_000_000)).alias("rank"),
-        *[F.coalesce(c, F.lit(0)).alias(c) for c in ("score", "dot", "matched", "norm2", "qnorm2")],
-    )
-    if examples.limit(1).count() == 0:
+    pairs = stable(relevance.judged_pairs(read_table(spark, folder, "judgments"), reqs, docs))
+    if pairs.isEmpty():
         return learn.cosine_order(hits)
-    model = learn.train_ranker(examples)
+    model = learn.train_ranker(relevance.pair_features(pairs, reqs, docs, postings, lex))
     return learn.rerank(model, hits)
+
+
+def _graded_results(spark: SparkSession, folder: str) -> DataFrame:
+    """The graded documents of judged result lists, with their features."""
+    docs, lex, postings, _ = news_index(spark, folder)
+    reqs = stable(news_requests(spark, folder))
+    pairs = stable(relevance.judged_pairs(read_table(spark, folder, "result_judgments"), reqs, docs))
+    return stable(relevance.pair_features(pairs, reqs, docs, postings, lex))
+
+
+def learned_ranking_held_out(spark: SparkSession, folder: str) -> DataFrame:
+    """request_id, judged, ndcg_cosine, ndcg_learned for the fifth of judged requests that the model never saw."""
+    graded = _graded_results(spark, folder)
+    held_out = F.pmod("request_id", F.lit(5)) == 0
+    seen, unseen = graded.filter(~held_out), graded.filter(held_out)
+    cosine = F.round("score", 6)
+    if seen.isEmpty():
+        return relevance.order_quality(unseen, {"ndcg_cosine": cosine, "ndcg_learned": cosine})
+    scored = learn.train_ranker(seen, relevance.PAIR_FEATURES).transform(unseen)
+    return relevance.order_quality(scored, {"ndcg_cosine": cosine, "ndcg_learned": F.col("prediction")})
+
+
+def idf_weighting_trial(spark: SparkSession, folder: str) -> DataFrame:
+    """request_id, judged, ndcg_counts, ndcg_idf: do judged documents rank better if rare terms weigh more?"""
+    orders = {"ndcg_counts": F.round("score", 6), "ndcg_idf": F.round("rare_score", 6)}
+    return relevance.order_quality(_graded_results(spark, folder), orders)

@@ -569,3 +569,76 @@ SELECT p.request_id, p.judged::BIGINT AS judged, p.relevant::BIGINT AS relevant,
        coalesce(hs.rel10, 0) / 10.0 AS precision_at_10,
        CASE WHEN i.idcg > 0 THEN coalesce(hs.dcg, 0) / i.idcg ELSE 0.0 END AS ndcg_at_10
 FROM per_req p LEFT JOIN ideal i USING (request_id) LEFT JOIN hs USING (request_id)"""
+
+CORPUS_WORD_TOTALS_SQL = (
+    "WITH" + _DOCS + ", found AS (SELECT doc_id, unnest(regexp_extract_all(text, " + _RUN + r""")) AS word FROM docs)
+SELECT (SELECT count(*) FROM docs)::BIGINT AS documents, count(*)::BIGINT AS words,
+       count(DISTINCT word)::BIGINT AS distinct_words
+FROM found"""
+)
+
+COLLOCATIONS_SQL = (
+    "WITH" + _DOCS + r""",
+split AS (SELECT regexp_extract_all(lower(replace(text, 'İ', 'i' || chr(775))), """ + _WORD + r""") AS t FROM docs),
+placed AS (SELECT unnest(t[:-2]) AS first_word, unnest(t[2:]) AS second_word FROM split WHERE len(t) > 1),
+pairs AS (
+  SELECT first_word, second_word, count(*)::BIGINT AS n FROM placed
+  WHERE regexp_matches(first_word, '\p{L}') AND regexp_matches(second_word, '\p{L}') GROUP BY 1, 2
+),
+chance AS (
+  SELECT *, sum(n) OVER () AS total, sum(n) OVER (PARTITION BY first_word) AS n_first,
+         sum(n) OVER (PARTITION BY second_word) AS n_second
+  FROM pairs
+)
+SELECT first_word, second_word, n, log2(n::DOUBLE * total / (n_first::DOUBLE * n_second)) AS pmi FROM chance WHERE n >= 5"""
+)
+
+_GRADED = r""",
+grades AS (
+  SELECT request_id, file_name, line_no, arg_max(grade, epoch_us(judged_at) * 10 + grade) AS grade
+  FROM result_judgments WHERE grade IS NOT NULL GROUP BY 1, 2, 3
+),
+graded AS (
+  SELECT g.request_id, d.doc_id, g.grade FROM grades g JOIN docs d USING (file_name, line_no)
+  JOIN requests r USING (request_id) WHERE r.mode_norm IS NOT NULL
+),
+idf AS (SELECT term, ln((SELECT count(*) FROM docs)::DOUBLE / count(*)) AS idf FROM postings GROUP BY term),
+asked AS (
+  SELECT DISTINCT request_id, unnest(terms) AS term, 1 AS weight FROM requests WHERE mode_norm = 'terms'
+  UNION ALL
+  SELECT request_id, coalesce(l.lemma, piece) AS term, count(*) AS weight
+  FROM (SELECT request_id, unnest(regexp_extract_all(lower(replace(query_text, 'İ', 'i' || chr(775))), """ + _RUN + r""")) AS piece
+        FROM requests WHERE mode_norm = 'text') p LEFT JOIN lemmas l ON l.form = p.piece
+  GROUP BY 1, 2
+),
+q AS (SELECT * FROM asked JOIN idf USING (term) SEMI JOIN graded USING (request_id)),
+qn AS (SELECT request_id, sum(weight * weight) AS qc, sum((weight * idf) ** 2) AS qi FROM q GROUP BY 1),
+dn AS (SELECT doc_id, sum(tf * tf) AS dc, sum((tf * idf) ** 2) AS di FROM postings JOIN idf USING (term) GROUP BY 1),
+dots AS (
+  SELECT request_id, doc_id, sum(tf * weight) AS c, sum(tf * weight * idf * idf) AS i
+  FROM graded JOIN q USING (request_id) JOIN postings USING (doc_id, term) GROUP BY 1, 2
+),
+scored AS (
+  SELECT request_id, doc_id, 2.0 ** grade - 1 AS gain,
+         round(CASE WHEN dc * qc > 0 THEN coalesce(c / sqrt(dc::DOUBLE * qc), 0) ELSE 0 END, 6) AS by_counts,
+         round(CASE WHEN di * qi > 0 THEN coalesce(i / sqrt(di * qi), 0) ELSE 0 END, 6) AS by_idf
+  FROM graded LEFT JOIN dots USING (request_id, doc_id) LEFT JOIN qn USING (request_id) LEFT JOIN dn USING (doc_id)
+)"""
+
+IDF_WEIGHTING_TRIAL_SQL = (
+    "WITH" + _DOCS + "," + _LEXICON + "," + _INDEX + "," + _REQUESTS + _GRADED + r""",
+placed AS (
+  SELECT request_id, gain, row_number() OVER (PARTITION BY request_id ORDER BY gain DESC) AS best,
+         row_number() OVER (PARTITION BY request_id ORDER BY by_counts DESC, doc_id) AS counts,
+         row_number() OVER (PARTITION BY request_id ORDER BY by_idf DESC, doc_id) AS idf
+  FROM scored
+),
+sums AS (
+  SELECT request_id, count(*) AS judged, sum(gain / log2(best + 1)) FILTER (best <= 10) AS ideal,
+         sum(gain / log2(counts + 1)) FILTER (counts <= 10) AS c, sum(gain / log2(idf + 1)) FILTER (idf <= 10) AS i
+  FROM placed GROUP BY 1
+)
+SELECT request_id, judged, CASE WHEN ideal > 0 THEN c / ideal ELSE 0 END AS ndcg_counts,
+       CASE WHEN ideal > 0 THEN i / ideal ELSE 0 END AS ndcg_idf
+FROM sums"""
+)

@@ -21,6 +21,11 @@ SCHEMAS: dict[str, str] = {
         "request_id BIGINT, file_name STRING, line_no BIGINT, grade INT, assessor STRING, "
         "judged_at TIMESTAMP"
     ),
+    # the same for lines as result lists show them
+    "result_judgments": (
+        "request_id BIGINT, file_name STRING, line_no BIGINT, grade INT, assessor STRING, "
+        "judged_at TIMESTAMP"
+    ),
     # append-only log of corrections to delivered lines
     "line_edits": (
         "edit_id BIGINT, file_name STRING, line_no BIGINT, edited_at TIMESTAMP, action STRING, "

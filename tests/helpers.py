@@ -8,7 +8,7 @@ import os
 import duckdb
 
 TABLES = [
-    "news_lines", "search_log", "judgments", "line_edits", "stop_lines", "stop_json", "lemma_lines",
+    "news_lines", "search_log", "judgments", "result_judgments", "line_edits", "stop_lines", "stop_json", "lemma_lines",
     "documents", "benchmark",
 ]
 

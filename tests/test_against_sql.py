@@ -20,6 +20,9 @@ CASES = [
     ("document_frequency", news.document_frequency, news_sql.DOCUMENT_FREQUENCY_SQL),
     ("word_count_per_line", news.word_count_per_line, news_sql.WORD_COUNT_PER_LINE_SQL),
     ("distinct_words", news.distinct_words, news_sql.DISTINCT_WORDS_SQL),
+    ("corpus_word_totals", news.corpus_word_totals, news_sql.CORPUS_WORD_TOTALS_SQL),
+    ("collocations", news.collocations, news_sql.COLLOCATIONS_SQL),
+    ("idf_weighting_trial", news.idf_weighting_trial, news_sql.IDF_WEIGHTING_TRIAL_SQL),
     ("first_lines", news.first_lines, news_sql.FIRST_LINES_SQL),
     ("fetch_judged_lines", news.fetch_judged_lines, news_sql.FETCH_JUDGED_LINES_SQL),
     ("judgment_disagreements", news.judgment_disagreements, news_sql.JUDGMENT_DISAGREEMENTS_SQL),
