@@ -9,6 +9,7 @@ from lexirank.functions import SPACE_CLASS, raw_words, strip_spaces, utc_date
 from lexirank.operators.index import with_lemma
 from lexirank.operators.lexicon import Lexicon
 from lexirank.operators.search import text_pieces
+from lexirank.session import small_side
 
 REQUEST_COLUMNS = ["request_id", "received_at", "mode_norm", "terms", "query_text", "k_eff"]
 DEFAULT_K = 10
@@ -149,7 +150,8 @@ def request_candidates(requests: DataFrame, lex: Lexicon) -> DataFrame:
 def terms_outside_vocabulary(requests: DataFrame, lex: Lexicon, postings: DataFrame) -> DataFrame:
     """request_id, mode_norm, term for each candidate term not in V."""
     cand = request_candidates(requests, lex)
-    matched = postings.select("term").join(F.broadcast(cand.select("term").distinct()), "term", "left_semi").distinct()
+    asked, _ = small_side(cand.select("term").distinct())
+    matched = postings.select("term").join(asked, "term", "left_semi").distinct()
     return cand.join(matched, "term", "left_anti").select("request_id", "mode_norm", "term")
 
 

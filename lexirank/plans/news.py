@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexirank.operators import corpus, duplicates, edits, index, learn, lexicon, relevance, requests, search, stats
+from lexirank.operators import corpus, duplicates, edits, index, learn, lexicon, relevance, requests, search, spelling, stats
 from lexirank.operators.lexicon import Lexicon
 from lexirank.session import checkpoint_dir, stable
 from lexirank.sources import read_table
@@ -328,6 +328,14 @@ def query_terms_outside_vocabulary(spark: SparkSession, folder: str) -> DataFram
     return requests.terms_outside_vocabulary(news_requests(spark, folder), lex, postings)
 
 
+def query_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """The closest vocabulary term for every logged query term that matches nothing."""
+    _, lex, postings, _ = news_index(spark, folder)
+    unknown = requests.terms_outside_vocabulary(news_requests(spark, folder), lex, postings)
+    words = stable(unknown.groupBy("term").agg(F.count_distinct("request_id").alias("requests")))
+    return spelling.closest_terms(words, postings.groupBy("term").agg(F.count(F.lit(1)).alias("df")))
+
+
 def popular_queries(spark: SparkSession, folder: str) -> DataFrame:
     return requests.popular_queries(news_requests(spark, folder))
 
