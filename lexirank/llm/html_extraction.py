@@ -28,6 +28,8 @@ INLINE = frozenset(
 )
 #: Elements whose inside is no page text at all.
 SILENT = frozenset("script style noscript template textarea title iframe svg object select button canvas audio video".split())
+#: Those of them that hold no tags; unclosed, they reach to the end of the page.
+RAW = frozenset("script style textarea title".split())
 VOID = frozenset("area base col embed hr input link meta param source track".split())
 #: An element here ends when a sibling starts that is listed with it.
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
@@ -56,11 +58,37 @@ class Tree:
         return len(self.parents) - 1
 
 
+def raw_end(page: str, name: str, at: int) -> int:
+    close = re.compile(f"</{re.escape(name)}[^>]*(?:>|\\Z)", re.I).search(page, at)
+    return close.end() if close else len(page)
+
+
+def silent_ends(page: str, at: int) -> dict[int, int]:
+    """Ends of the silent elements from ``at`` on, by the end of their start tag; unclosed ones have none."""
+    ends: dict[int, int] = {}
+    opened: dict[str, list[int]] = defaultdict(list)
+    while found := TAG.search(page, at):
+        at = found.end()
+        name = (found[2] or "").lower()
+        if name not in SILENT:
+            continue
+        if found[1]:
+            if opened[name]:
+                ends[opened[name].pop()] = at
+        elif not found[3].endswith("/"):
+            if name in RAW:
+                at = raw_end(page, name, at)
+            else:
+                opened[name].append(at)
+    return ends
+
+
 def parse(page: str) -> Tree:
     """The tree of block elements and text runs. Unclosed, stray and broken tags never lose text."""
     tree, stack, pieces = Tree(), [(0, "root")], []
     at = linked = 0
     in_link = False
+    ends: dict[int, int] | None = None
 
     def flush() -> None:
         nonlocal linked
@@ -102,8 +130,11 @@ def parse(page: str) -> Tree:
             continue
         if name in SILENT:
             if not found[3].endswith("/"):
-                close = re.compile(f"</{re.escape(name)}[^>]*(?:>|\\Z)", re.I).search(page, at)
-                at = close.end() if close else len(page)
+                if name in RAW:
+                    at = raw_end(page, name, at)
+                else:
+                    ends = silent_ends(page, found.start()) if ends is None else ends
+                    at = ends.get(at, at)
             continue
         flush()
         if name in VOID:
