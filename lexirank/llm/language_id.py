@@ -23,6 +23,7 @@ WIDTHS = (2, 3, 4)  # at most four, since positions are looked up as two pairs o
 FILTERS = 12
 WINDOWS_AT_ONCE = 64
 MAX_WINDOWS_PER_LANGUAGE = 1_000
+PICK_BUCKETS = 8
 
 
 @dataclass
@@ -116,15 +117,20 @@ def learn_languages(labelled: DataFrame, per_language: int = MAX_WINDOWS_PER_LAN
     """Train on text and lang of ``labelled``: at most ``per_language`` windows of each language.
 
     The texts are picked by hash, and each gives one window from anywhere
-    within it. Rows without text or lang are left out.
+    within it; copies of a text count once. They are ranked in PICK_BUCKETS
+    parts first, so that one task gets at most PICK_BUCKETS * per_language of a
+    language. Rows without text or lang are left out.
     """
     rows = labelled.filter("text is not null and lang is not null").select(
         "lang", "text", F.xxhash64("text").alias("_pick")
     )
     start = F.pmod("_pick", F.greatest(F.length("text") - WINDOW_BYTES, F.lit(1))) + 1
     cut = rows.select("lang", "_pick", F.substring("text", start.cast("int"), F.lit(WINDOW_BYTES)).alias("window"))
-    order = Window.partitionBy("lang").orderBy("_pick", "window")
-    picked = cut.withColumn("_n", F.row_number().over(order)).filter(F.col("_n") <= per_language)
+    picked = cut.groupBy("lang", "_pick").agg(F.min("window").alias("window"))
+    picked = picked.withColumn("_bucket", F.pmod("_pick", F.lit(PICK_BUCKETS)))
+    for parts in (("lang", "_bucket"), ("lang",)):
+        order = Window.partitionBy(*parts).orderBy("_pick")
+        picked = picked.withColumn("_n", F.row_number().over(order)).filter(F.col("_n") <= per_language)
     sample = picked.select("lang", "window").toPandas().sort_values(["lang", "window"])
     return train(sample["window"].tolist(), sample["lang"].tolist())
 
