@@ -23,6 +23,8 @@ from lexirank.llm import (
     quality_model,
     quality_rules,
     sharding,
+    token_alignment,
+    token_counts,
     url_filters,
 )
 from lexirank.llm.text_statistics import text_statistics, with_features
@@ -39,12 +41,20 @@ URL_RULES = (
 MIN_WORDS = 50
 MIN_QUALITY = 0.3
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+WORD_TOKENIZER = "word_bpe_49k.json"
+MAX_TOKENS = 2048
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def tokenizer_file(name: str) -> str:
+    """A file of the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def fold(parts: int) -> Column:
     """A document's fold, from its id alone, so that it is the same in every run."""
     return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(parts))
@@ -142,3 +152,26 @@ def formatted_chats(spark: SparkSession, folder: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near duplicates of every document, by pairs of neighbouring words."""
     return near_duplicates.near_duplicates(table(spark, folder, "documents"), words=2)
+
+
+def document_token_alignments(
+    spark: SparkSession, folder: str, byte_level_file: str | None = None, piece_file: str | None = None
+) -> DataFrame:
+    """How the tokens of a byte-level tokenizer and of a SentencePiece model line up in every document."""
+    vocabularies = token_alignment.read_vocabularies(
+        byte_level_file or tokenizer_file(BYTE_TOKENIZER), piece_file or tokenizer_file(PIECE_MODEL)
+    )
+    aligned = token_alignment.align_tokens(table(spark, folder, "documents"), vocabularies)
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    # The digest stands in for the groups, so that only the links are stored for the second pass.
+    kept = stable(aligned.select("doc_id", "n_a", "n_b", digest.alias("groups_sha256"), "links"))
+    scored = token_alignment.score_links(kept, token_alignment.count_links(kept))
+    return scored.select(
+        "doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def document_token_counts(spark: SparkSession, folder: str, word_tokenizer: str | None = None) -> DataFrame:
+    """The number of tokens of every document, and whether it exceeds a context of MAX_TOKENS."""
+    counted = token_counts.count_tokens(table(spark, folder, "documents"), word_tokenizer or tokenizer_file(WORD_TOKENIZER))
+    return counted.withColumn("over_limit", F.col("n_tokens") > MAX_TOKENS)
