@@ -23,10 +23,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-BLOCK_BYTES = 1 << 22
+BLOCK_BYTES = 1 << 18
+BLOCK_LINKS = 1 << 19
+PAIRS = 1 << 20  # above every id, so that a * PAIRS + b stands for the pair (a, b)
 END_BITS = 32  # a text has fewer than 2**31 bytes
 #: How a byte-level tokenizer cuts a text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -128,7 +130,7 @@ def align_block(encoders: Encoders, texts: list[str]) -> pa.Table:
     at_a, at_b = common_ends(a, b)
     # Every text ends with a link, so no group reaches from one text into the next.
     groups = pc.binary_join_element_wise(_joined_ids(a, at_a), _joined_ids(b, at_b), "|")
-    links = pa.StructArray.from_arrays([a.ids.take(at_a), b.ids.take(at_b)], ["a", "b"])
+    links = pc.add(pc.multiply(a.ids.take(at_a).cast(pa.int64()), PAIRS), b.ids.take(at_b))
     ends = np.zeros(len(texts), np.int64)
     ends[rows] = np.bincount(a.texts.take(at_a), minlength=len(rows))
     offsets = pa.array(np.concatenate([[0], np.cumsum(ends)]), pa.int32())
@@ -141,14 +143,14 @@ def align_block(encoders: Encoders, texts: list[str]) -> pa.Table:
     })
 
 
-def _blocks(texts: pa.Array) -> Iterator[tuple[int, int]]:
-    """Ranges of whole texts with up to BLOCK_BYTES bytes together; a longer text stands alone."""
-    sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy())
+def _blocks(sizes: pa.Array, limit: int) -> Iterator[tuple[int, int]]:
+    """(first row, number of rows) of ranges whose sizes add up to at most ``limit``; a larger row stands alone."""
+    ends = np.cumsum(pc.fill_null(sizes, 0).to_numpy(zero_copy_only=False), dtype=np.int64)
     first = 0
-    while first < len(sizes):
-        limit = (sizes[first - 1] if first else 0) + BLOCK_BYTES
-        end = max(first + 1, int(np.searchsorted(sizes, limit, "right")))
-        yield first, end
+    while first < len(ends):
+        before = ends[first - 1] if first else 0
+        end = max(first + 1, int(np.searchsorted(ends, before + limit, "right")))
+        yield first, end - first
         first = end
 
 
@@ -157,8 +159,8 @@ def align_tokens(docs: DataFrame, vocabularies: Vocabularies, id_col: str = "doc
 
     a is the byte-level tokenizer, given the text with a space before it, and b
     the SentencePiece model, which adds that space itself. groups lists the ids of
-    each group, such as ``17,4|301;9|22,7``. links holds the pair of ids (a, b) that
-    ends each group. Texts that are NULL or empty, and those whose tokens don't
+    each group, such as ``17,4|301;9|22,7``. links holds the pair of ids that ends
+    each group, as a * PAIRS + b. Texts that are NULL or empty, and those whose tokens don't
     spell them exactly (a text with U+2581, for one), have no tokens: zeros, an
     empty string and an empty array. Repeated rows and rows without an id are
     aligned like all others.
@@ -169,32 +171,36 @@ def align_tokens(docs: DataFrame, vocabularies: Vocabularies, id_col: str = "doc
         encoders = Encoders(shared.value)
         for batch in batches:
             texts = batch.column("text")
-            for first, end in _blocks(texts):
-                table = align_block(encoders, texts.slice(first, end - first).to_pylist())
-                table = table.add_column(0, "id", [batch.column("id").slice(first, end - first)])
+            for block in _blocks(pc.binary_length(texts), BLOCK_BYTES):
+                table = align_block(encoders, texts.slice(*block).to_pylist())
+                table = table.add_column(0, "id", [batch.column("id").slice(*block)])
                 yield from table.combine_chunks().to_batches()
 
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     kind = dict(rows.dtypes)["id"]
-    aligned = rows.mapInArrow(align, f"id {kind}, n_a long, n_b long, groups string, links array<struct<a: int, b: int>>")
+    aligned = rows.mapInArrow(align, f"id {kind}, n_a long, n_b long, groups string, links array<long>")
     return aligned.withColumnRenamed("id", id_col)
 
 
+def _link_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for block in _blocks(pc.list_value_length(batch.column("links")), BLOCK_LINKS):
+            yield batch.slice(*block)
+
+
 def count_links(aligned: DataFrame) -> DataFrame:
-    """a, b and n: how many links of all documents hold each pair of ids."""
+    """pair and n: how many links of all documents hold each pair of ids."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = None
-        for batch in batches:
-            links = pc.list_flatten(batch.column("links"))
-            own = pa.table({"a": links.field("a"), "b": links.field("b"), "n": np.ones(len(links), np.int64)})
-            parts = [own] if total is None else [own, total]
-            total = pa.concat_tables(parts).group_by(["a", "b"], use_threads=False).aggregate([("n", "sum")])
-            total = total.select(["a", "b", "n_sum"]).rename_columns(["a", "b", "n"])
-        if total is not None:
-            yield from total.combine_chunks().to_batches()
+        total = pa.table({"pair": pa.array([], pa.int64()), "n": pa.array([], pa.int64())})
+        for batch in _link_blocks(batches):
+            pairs = pc.list_flatten(batch.column("links"))
+            own = pa.table({"pair": pairs, "n": np.ones(len(pairs), np.int64)})
+            summed = pa.concat_tables([total, own]).group_by("pair", use_threads=False).aggregate([("n", "sum")])
+            total = summed.select(["pair", "n_sum"]).rename_columns(["pair", "n"])
+        yield from total.combine_chunks().to_batches()
 
-    return aligned.select("links").mapInArrow(count, "a int, b int, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
+    return aligned.select("links").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
 
 
 def score_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
@@ -203,21 +209,16 @@ def score_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
     count_sum adds up the counts of a document's links, and n_best counts the
     links whose pair is the most frequent one of its b token (ties included).
     """
-    pairs = counts.toArrow()  # bounded by the vocabularies, see above
-    best = pairs.group_by("b").aggregate([("n", "max")])
-    pairs = pairs.join(best, "b")
-    table = pa.table({
-        "a": pairs["a"], "b": pairs["b"], "n": pairs["n"], "best": pc.equal(pairs["n"], pairs["n_max"]).cast(pa.int64()),
-    })
+    most = F.max("n").over(Window.partitionBy(F.col("pair") % PAIRS))
+    table = counts.select("pair", "n", (F.col("n") == most).cast("long").alias("best")).toArrow()  # bounded by the vocabularies
     shared = aligned.sparkSession.sparkContext.broadcast(table)
     schema = aligned.drop("links").schema.add("n_links", "long").add("n_best", "long").add("count_sum", "long")
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _link_blocks(batches):
             lists = batch.column("links")
-            links = pc.list_flatten(lists)
-            own = pa.table({"row": pc.list_parent_indices(lists), "a": links.field("a"), "b": links.field("b")})
-            found = own.join(shared.value, ["a", "b"], join_type="inner", use_threads=False)
+            own = pa.table({"row": pc.list_parent_indices(lists), "pair": pc.list_flatten(lists)})
+            found = own.join(shared.value, "pair", join_type="inner", use_threads=False)
             row = found["row"].to_numpy()
             add = lambda values: pa.array(np.bincount(row, values, len(batch)).astype(np.int64))
             kept = [(name, batch.column(name)) for name in batch.schema.names if name != "links"]

@@ -95,7 +95,7 @@ def test_alignment_equals_a_walk_over_each_text(docs, monkeypatch):
     token_bytes = encoders.bytes_a.to_pylist(), encoders.bytes_b.to_pylist()
     expected = [(r.doc_id, *groups_by_hand(r.text, a, b, token_bytes)) for r in docs.collect()]
     aligned = token_alignment.align_tokens(docs, vocabularies).cache()
-    found = [(r.doc_id, r.n_a, r.n_b, r.groups, [tuple(link) for link in r.links]) for r in aligned.collect()]
+    found = [(r.doc_id, r.n_a, r.n_b, r.groups, [divmod(link, token_alignment.PAIRS) for link in r.links]) for r in aligned.collect()]
     assert sorted(found, key=key) == sorted(expected, key=key)
     assert sum(r[1] == 0 for r in found) == 3  # NULL, empty, and the text with a block for a space
 
