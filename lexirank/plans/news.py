@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexirank.operators import corpus, duplicates, edits, index, learn, lexicon, relevance, requests, search, spelling, stats
+from lexirank.operators import corpus, duplicates, edits, index, learn, lexicon, related, relevance, requests, search, spelling, stats
 from lexirank.operators.lexicon import Lexicon
 from lexirank.session import checkpoint_dir, stable
 from lexirank.sources import read_table
@@ -218,6 +218,12 @@ def document_frequency(spark: SparkSession, folder: str) -> DataFrame:
     return index.document_frequency(build_search_index(spark, folder))
 
 
+def related_terms(spark: SparkSession, folder: str, k: int = 10, min_docs: int = 5) -> DataFrame:
+    """For each term the terms used most alike, to widen searches."""
+    _, _, postings, _ = news_index(spark, folder)
+    return related.related_terms(postings, k, min_docs)
+
+
 def approx_document_frequency(spark: SparkSession, folder: str) -> DataFrame:
     news_lines = read_table(spark, folder, "news_lines")
     ids = corpus.document_ids(news_lines)

@@ -167,6 +167,19 @@ DOCUMENT_FREQUENCY_SQL = (
 SELECT term, count(*)::BIGINT AS df, sum(tf)::BIGINT AS cf FROM postings GROUP BY term"""
 )
 
+RELATED_TERMS_SQL = (
+    "WITH" + _DOCS + "," + _LEXICON + "," + _INDEX + r""",
+terms AS (SELECT term, sum(tf * tf)::DOUBLE AS square FROM postings GROUP BY term HAVING count(*) >= 5),
+kept AS (SELECT doc_id, term, tf, square FROM postings JOIN terms USING (term)),
+pairs AS (
+    SELECT a.term, b.term AS related, sum(a.tf * b.tf) / sqrt(any_value(a.square) * any_value(b.square)) AS similarity
+    FROM kept a JOIN kept b ON a.doc_id = b.doc_id AND a.term <> b.term GROUP BY a.term, b.term
+)
+SELECT term, row_number() OVER (PARTITION BY term ORDER BY round(similarity, 6) DESC, related)::INTEGER AS rank,
+    related, similarity
+FROM pairs QUALIFY rank <= 10"""
+)
+
 WORD_COUNT_PER_LINE_SQL = (
     "WITH" + _DOCS + r"""
 SELECT doc_id, word, count(*)::BIGINT AS n

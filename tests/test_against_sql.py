@@ -18,6 +18,7 @@ CASES = [
     ("search_log_batch", news.search_log_batch, news_sql.SEARCH_LOG_BATCH_SQL),
     ("free_text_scoring", news.free_text_scoring, news_sql.FREE_TEXT_SCORING_SQL),
     ("document_frequency", news.document_frequency, news_sql.DOCUMENT_FREQUENCY_SQL),
+    ("related_terms", news.related_terms, news_sql.RELATED_TERMS_SQL),
     ("word_count_per_line", news.word_count_per_line, news_sql.WORD_COUNT_PER_LINE_SQL),
     ("distinct_words", news.distinct_words, news_sql.DISTINCT_WORDS_SQL),
     ("corpus_word_totals", news.corpus_word_totals, news_sql.CORPUS_WORD_TOTALS_SQL),
