@@ -127,7 +127,7 @@ def lemma_coverage(docs: DataFrame, lex: Lexicon) -> DataFrame:
 
 def file_dates(news_lines: DataFrame) -> DataFrame:
     """file_name, file_date: the yyyy-mm-dd date in the third path part, when valid."""
-    part = F.split(F.col("file_name"), "/").getItem(2)
+    part = F.get(F.split("file_name", "/"), 2)
     date = F.when(part.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(part, "yyyy-MM-dd"))
     return news_lines.withColumn("file_date", date)
 
