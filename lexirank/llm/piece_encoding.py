@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import heapq
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,7 +31,7 @@ _FIGURES = r"\d_²³¹¼½¾⁰-₟"
 UNIT = rf"{SPACE}*[^\W{_FIGURES}]+|{SPACE}*(?:[^\w{SPACE}]|[{_FIGURES}])+|{SPACE}+"
 DICTIONARY_WORDS = 30_000
 DICTIONARY_LENGTH = 24
-REMEMBERED = 200_000
+REMEMBERED = 100_000  # words of up to DICTIONARY_LENGTH characters
 
 
 @dataclass
@@ -135,54 +135,67 @@ def _to_ids(parts: list[str], pieces: Pieces) -> list[int]:
     return out
 
 
+def encode_texts(texts: pd.Series, known: dict[str, list[int]], recent: dict[str, list[int]], pieces: Pieces) -> list[np.ndarray]:
+    """The piece ids of each text. ``recent`` remembers short words that ``known`` lacks."""
+    units, rows = re.compile(UNIT), []
+    for body in texts:
+        ids: list[int] = []
+        for unit in units.findall(SPACE + body.replace(" ", SPACE)) if body else ():
+            own = known.get(unit) or recent.get(unit)
+            if own is None:
+                own = _to_ids(merge(unit, pieces.scores), pieces)
+                if len(unit) <= DICTIONARY_LENGTH:
+                    if len(recent) >= REMEMBERED:
+                        recent.clear()
+                    recent[unit] = own
+            ids += own
+        rows.append(np.array(ids, np.int32))
+    return rows
+
+
+def piece_bytes(pieces: Pieces) -> list[bytes]:
+    """What each piece stands for. Control pieces stand for nothing."""
+    names = [b""] * len(pieces.names)
+    for name, i in pieces.ids.items():
+        names[i] = name.replace(SPACE, " ").encode()
+    for b in range(256):
+        names[pieces.first_byte + b] = bytes([b])
+    return names
+
+
+def decode_pieces(ids: Iterable[int], names: list[bytes]) -> str:
+    """The text of piece ids; ids outside the model give nothing."""
+    return b"".join([names[i] for i in ids if 0 <= i < len(names)]).decode("utf-8", "replace").removeprefix(" ")
+
+
 def encoder(docs: DataFrame, pieces: Pieces, text: str = "text"):
-    """A function from a text column to its piece ids (array<int>), with the frequent words of ``docs`` encoded beforehand.
+    """A function from a text column to pieces (array<int>) and restored (whether they decode to the text).
 
-    NULL and empty texts give an empty array.
+    The frequent words of ``docs`` are encoded beforehand. NULL and empty texts give an empty array.
     """
     table = lattice(frequent_words(docs, text), pieces).select("word", fold_merges().alias("parts"))
     known = {r.word: _to_ids(r.parts, pieces) for r in table.collect()}  # at most DICTIONARY_WORDS rows
     shared = docs.sparkSession.sparkContext.broadcast((known, pieces))
 
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("pieces array<int>, restored boolean")
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         known, pieces = shared.value
-        recent: dict[str, list[int]] = {}
-        units = re.compile(UNIT)
+        recent, names = {}, piece_bytes(pieces)
         for texts in batches:
-            rows = []
-            for body in texts:
-                ids: list[int] = []
-                for unit in units.findall(SPACE + body.replace(" ", SPACE)) if body else ():
-                    own = known.get(unit) or recent.get(unit)
-                    if own is None:
-                        own = _to_ids(merge(unit, pieces.scores), pieces)
-                        if len(recent) >= REMEMBERED:
-                            recent.clear()
-                        recent[unit] = own
-                    ids += own
-                rows.append(np.array(ids, np.int32))
-            yield pd.Series(rows)
+            rows = encode_texts(texts, known, recent, pieces)
+            restored = [decode_pieces(ids.tolist(), names) == text for ids, text in zip(rows, texts)]
+            yield pd.DataFrame({"pieces": rows, "restored": restored})
 
     return lambda column: encode(F.coalesce(F.col(column), F.lit("")))
 
 
 def decoder(docs: DataFrame, pieces: Pieces):
-    """A function from a column of piece ids to the text. Control pieces and ids outside the model give nothing."""
-    names: list[bytes] = [b""] * len(pieces.names)
-    for name, i in pieces.ids.items():
-        names[i] = name.replace(SPACE, " ").encode()
-    for b in range(256):
-        names[pieces.first_byte + b] = bytes([b])
-    shared = docs.sparkSession.sparkContext.broadcast(names)
+    """A function from a column of piece ids to the text."""
+    shared = docs.sparkSession.sparkContext.broadcast(piece_bytes(pieces))
 
     @F.pandas_udf("string")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        names = shared.value
         for rows in batches:
-            yield pd.Series([
-                b"".join([names[i] for i in row if 0 <= i < len(names)]).decode("utf-8", "replace").removeprefix(" ")
-                for row in rows
-            ])
+            yield pd.Series([decode_pieces(row, shared.value) for row in rows])
 
     return lambda column: decode(F.coalesce(column, F.array().cast("array<int>")))
