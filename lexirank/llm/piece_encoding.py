@@ -21,6 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +32,7 @@ _FIGURES = r"\d_²³¹¼½¾⁰-₟"
 UNIT = rf"{SPACE}*[^\W{_FIGURES}]+|{SPACE}*(?:[^\w{SPACE}]|[{_FIGURES}])+|{SPACE}+"
 DICTIONARY_WORDS = 30_000
 DICTIONARY_LENGTH = 24
+TEXTS_AT_ONCE = 100
 REMEMBERED = 100_000  # words of up to DICTIONARY_LENGTH characters
 
 
@@ -135,7 +137,7 @@ def _to_ids(parts: list[str], pieces: Pieces) -> list[int]:
     return out
 
 
-def encode_texts(texts: pd.Series, known: dict[str, list[int]], recent: dict[str, list[int]], pieces: Pieces) -> list[np.ndarray]:
+def encode_texts(texts: list[str], known: dict[str, list[int]], recent: dict[str, list[int]], pieces: Pieces) -> list[np.ndarray]:
     """The piece ids of each text. ``recent`` remembers short words that ``known`` lacks."""
     units, rows = re.compile(UNIT), []
     for body in texts:
@@ -168,25 +170,31 @@ def decode_pieces(ids: Iterable[int], names: list[bytes]) -> str:
     return b"".join([names[i] for i in ids if 0 <= i < len(names)]).decode("utf-8", "replace").removeprefix(" ")
 
 
-def encoder(docs: DataFrame, pieces: Pieces, text: str = "text"):
-    """A function from a text column to pieces (array<int>) and restored (whether they decode to the text).
+def encode_documents(docs: DataFrame, pieces: Pieces, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The id, pieces (array<int>) and restored (whether they decode to the text) of every row.
 
     The frequent words of ``docs`` are encoded beforehand. NULL and empty texts give an empty array.
     """
-    table = lattice(frequent_words(docs, text), pieces).select("word", fold_merges().alias("parts"))
+    table = lattice(frequent_words(docs, text_col), pieces).select("word", fold_merges().alias("parts"))
     known = {r.word: _to_ids(r.parts, pieces) for r in table.collect()}  # at most DICTIONARY_WORDS rows
     shared = docs.sparkSession.sparkContext.broadcast((known, pieces))
 
-    @F.pandas_udf("pieces array<int>, restored boolean")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, pieces = shared.value
         recent, names = {}, piece_bytes(pieces)
-        for texts in batches:
-            rows = encode_texts(texts, known, recent, pieces)
-            restored = [decode_pieces(ids.tolist(), names) == text for ids, text in zip(rows, texts)]
-            yield pd.DataFrame({"pieces": rows, "restored": restored})
-
-    return lambda column: encode(F.coalesce(F.col(column), F.lit("")))
+        for batch in batches:
+            for first in range(0, len(batch), TEXTS_AT_ONCE):  # so that few encoded texts are held at a time
+                part = batch.slice(first, TEXTS_AT_ONCE)
+                texts = part.column("text").to_pylist()
+                rows = encode_texts(texts, known, recent, pieces)
+                restored = [decode_pieces(ids.tolist(), names) == text for ids, text in zip(rows, texts)]
+                yield pa.RecordBatch.from_pydict(
+                    {"id": part.column("id"), "pieces": pa.array(rows, pa.list_(pa.int32())), "restored": restored}
+                )
+
+    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    encoded = rows.mapInArrow(encode, f"id {dict(rows.dtypes)['id']}, pieces array<int>, restored boolean")
+    return encoded.withColumnRenamed("id", id_col)
 
 
 def decoder(docs: DataFrame, pieces: Pieces):

@@ -81,10 +81,8 @@ def encoded_documents(spark: SparkSession, folder: str, model_file: str | None =
 def encode_and_verify(docs: DataFrame, model_file: str | None = None) -> DataFrame:
     """doc_id, pieces, n_pieces and restored: whether the decoded pieces equal the text."""
     pieces = piece_encoding.read_pieces(model_file or os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
-    encode = piece_encoding.encoder(docs, pieces)
-    return docs.select("doc_id", encode("text").alias("_e")).select(
-        "doc_id", "_e.pieces", F.size("_e.pieces").alias("n_pieces"), "_e.restored"
-    )
+    encoded = piece_encoding.encode_documents(docs, pieces)
+    return encoded.select("doc_id", "pieces", F.size("pieces").alias("n_pieces"), "restored")
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
