@@ -2,7 +2,8 @@
 
 Every block element and every run of text in it is a node that is either
 content or boilerplate. What a node looks like (tag, names, links, length)
-speaks for one state, and so does the state of its parent. Sum-product
+speaks for a state given that of its parent: what stands inside a menu need not
+look like one. Sum-product
 message passing, first from the leaves up and then from the root down, gives
 each run of text its exact probability of being content. All probabilities
 are smoothed counts from labelled pages.
@@ -12,7 +13,8 @@ from __future__ import annotations
 
 import html
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
+from collections.abc import Container
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -86,6 +88,7 @@ def silent_ends(page: str, at: int) -> dict[int, int]:
 def parse(page: str) -> Tree:
     """The tree of block elements and text runs. Unclosed, stray and broken tags never lose text."""
     tree, stack, pieces = Tree(), [(0, "root")], []
+    still_open: Counter[str] = Counter()
     at = linked = 0
     in_link = False
     ends: dict[int, int] | None = None
@@ -124,9 +127,11 @@ def parse(page: str) -> Tree:
             continue
         if found[1]:
             flush()
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][1] == name), 0)
-            if depth:
-                del stack[depth:]
+            while still_open[name]:
+                ended = stack.pop()[1]
+                still_open[ended] -= 1
+                if ended == name:
+                    break
             continue
         if name in SILENT:
             if not found[3].endswith("/"):
@@ -140,49 +145,61 @@ def parse(page: str) -> Tree:
         if name in VOID:
             continue
         if stack[-1][1] == "p" or name in CLOSED_BY.get(stack[-1][1], ()):
-            stack.pop()
+            still_open[stack.pop()[1]] -= 1
         signs = ["tag:" + name, name + "<" + stack[-1][1]]
         names = " ".join("".join(m) for m in NAMES.findall(found[3]))
-        signs += sorted({"name:" + part for part in re.findall(r"[a-z]+", re.sub("(?<=[a-z])(?=[A-Z])", " ", names).lower())})
+        parts = set(re.findall(r"[a-z]+", re.sub("(?<=[a-z])(?=[A-Z])", " ", names).lower()))
+        signs += sorted("name:" + part for part in parts)
         label = LABEL.search(found[3])
         stack.append((tree.add(stack[-1][0], signs, None, int(label[1]) if label else None), name))
+        still_open[name] += 1
     take(len(page))
     flush()
     return tree
 
 
+def known_signs(signs: list[str], known: Container[str]) -> list[str]:
+    """The signs to go by; an element without known names has that as a sign of its own."""
+    if signs[0].startswith("tag:") and not any(sign.startswith("name:") and sign in known for sign in signs):
+        signs = [*signs, "unnamed:" + signs[0][4:]]
+    return [sign for sign in signs if sign in known]
+
+
 @dataclass
 class PageModel:
     follow: np.ndarray  # follow[parent state, child state]; state 1 is content
-    look: dict[str, tuple[float, float]]  # how likely a sign is in either state
+    #: How likely a sign is for boilerplate in boilerplate, for boilerplate in content, and for content.
+    look: dict[str, tuple[float, float, float]]
 
     def content(self, tree: Tree) -> list[float]:
-        """The probability of each node to be content, given the whole page."""
+        """The probability of each node to be content, given the whole page, which as such is content."""
         n = len(tree.parents)
         (t00, t01), (t10, t11) = self.follow.tolist()
-        own0, own1 = [1.0] * n, [1.0] * n
-        for i, signs in enumerate(tree.signs):
-            for sign in signs:
-                if sign in self.look:
-                    a, b = self.look[sign]
-                    own0[i] *= a
-                    own1[i] *= b
-            total = own0[i] + own1[i]
-            own0[i] /= total
-            own1[i] /= total
+        steps = []  # the potential of each pair of a parent's and its child's state, given the child's signs
+        for signs in tree.signs:
+            inner = start = text = 1.0
+            for sign in known_signs(signs, self.look):
+                a, b, c = self.look[sign]
+                inner, start, text = inner * a, start * b, text * c
+            total = inner + start + text
+            steps.append((t00 * inner / total, t01 * text / total, t10 * start / total, t11 * text / total))
+        below0, below1 = [1.0] * n, [1.0] * n
         up0, up1 = [1.0] * n, [1.0] * n
-        for i in range(n - 1, 0, -1):  # leaves to root: own0 and own1 gather what the subtree says
-            up0[i] = t00 * own0[i] + t01 * own1[i]
-            up1[i] = t10 * own0[i] + t11 * own1[i]
+        for i in range(n - 1, 0, -1):  # leaves to root: below0 and below1 gather what the subtree says
+            s00, s01, s10, s11 = steps[i]
+            a, b = s00 * below0[i] + s01 * below1[i], s10 * below0[i] + s11 * below1[i]
+            up0[i], up1[i] = a / (a + b), b / (a + b)
             parent = tree.parents[i]
-            a, b = own0[parent] * up0[i], own1[parent] * up1[i]
-            own0[parent], own1[parent] = a / (a + b), b / (a + b)
+            a, b = below0[parent] * up0[i], below1[parent] * up1[i]
+            below0[parent], below1[parent] = a / (a + b), b / (a + b)
+        all0, all1 = [0.0] * n, [1.0] * n
         for i in range(1, n):  # root to leaves: the parent's view without this child's own message
+            s00, s01, s10, s11 = steps[i]
             parent = tree.parents[i]
-            a, b = own0[parent] / up0[i], own1[parent] / up1[i]
-            a, b = own0[i] * (a * t00 + b * t10), own1[i] * (a * t01 + b * t11)
-            own0[i], own1[i] = a / (a + b), b / (a + b)
-        return own1
+            a, b = all0[parent] / up0[i], all1[parent] / up1[i]
+            a, b = below0[i] * (a * s00 + b * s10), below1[i] * (a * s01 + b * s11)
+            all0[i], all1[i] = a / (a + b), b / (a + b)
+        return all1
 
     def main_text(self, page: str | None) -> str:
         """Content blocks in page order, separated by an empty line."""
@@ -190,17 +207,34 @@ class PageModel:
         return "\n\n".join(t for t, p in zip(tree.texts, self.content(tree)) if t and p >= 0.5)
 
 
-def train(pages: tuple[str, ...] = LABELLED_PAGES, smoothing: float = 0.5) -> PageModel:
-    """Count states, signs and parent-child steps in pages whose elements carry data-main="1" or "0"."""
-    steps, seen, states = np.full((2, 2), smoothing), defaultdict(lambda: [smoothing, smoothing]), [2 * smoothing] * 2
-    for page in pages:
-        tree = parse(page)
-        for parent, signs, state in zip(tree.parents[1:], tree.signs[1:], tree.labels[1:]):
+def train(pages: tuple[str, ...] = LABELLED_PAGES, smoothing: float = 0.1) -> PageModel:
+    """Count states, signs and parent-child steps in pages whose elements carry data-main="1" or "0".
+
+    Inside boilerplate, elements are built like those inside an article; only
+    their names and links tell them apart.
+    """
+    trees = [parse(page) for page in pages]
+    names = {sign for tree in trees for signs in tree.signs for sign in signs}
+    names |= {"unnamed:" + sign[4:] for sign in names if sign.startswith("tag:")}
+    steps, seen = np.full((2, 2), smoothing), defaultdict(lambda: np.full(3, smoothing))
+    nodes = {False: np.full(3, 2 * smoothing), True: np.full(3, 2 * smoothing)}  # of elements and of text runs
+    is_text = {}
+    for tree in trees:
+        for parent, signs, text, state in zip(tree.parents[1:], tree.signs[1:], tree.texts[1:], tree.labels[1:]):
             steps[tree.labels[parent], state] += 1
-            states[state] += 1
-            for sign in signs:
-                seen[sign][state] += 1
-    look = {sign: (a / states[0], b / states[1]) for sign, (a, b) in seen.items()}
+            kind = 2 if state else tree.labels[parent]
+            nodes[text is not None][kind] += 1
+            for sign in known_signs(signs, names):
+                is_text[sign] = text is not None
+                seen[sign][kind] += 1
+    look = {}
+    for sign, counts in seen.items():
+        of = nodes[is_text[sign]].copy()
+        of[1] = nodes[False][1] + nodes[True][1]  # boilerplate hardly ever starts with a bare run of text
+        shares = counts / of
+        if not sign.startswith(("links:", "name:")):
+            shares[[0, 2]] = (counts[0] + counts[2]) / (of[0] + of[2])
+        look[sign] = tuple(shares.tolist())
     return PageModel(steps / steps.sum(1, keepdims=True), look)
 
 

@@ -12,6 +12,7 @@ _LONG = (
 )
 _MID = "Work on the bridge starts next spring."
 _LINKS = '<ul><li><a href="/a">Home</a></li><li><a href="/b">World news</a></li><li><a href="/c">Sport</a></li></ul>'
+_BARE_LINKS = '<a href="/a">Home</a> <a href="/b">World news</a> <a href="/c">Sport</a>'
 _STORY = f"<h1>A new bridge for the town</h1><p>{_LONG}</p><p>{_MID}</p><h2>Costs</h2><p>{_LONG}</p><p>Short.</p>"
 _RICH = (
     f"<h1>Travel notes</h1><p>{_LONG}</p><blockquote><p>{_MID}</p></blockquote><ul><li>{_MID}</li><li>Bread</li>"
@@ -28,10 +29,26 @@ def _off(tag: str, names: str = "", inside: str = _LINKS) -> str:
     return f'<{tag} class="{names}" data-main="0">{inside}</{tag}>'
 
 
+_STEPS = f"<h2>Steps</h2><ul><li>{_LONG}</li><li>{_MID}</li><li>Bread</li></ul>"
+_DIVS = f"<h1>Rivers</h1><div>{_LONG}</div><div><p>Short.</p><p>{_MID}</p></div>"
+
+
+def _inside(story: str, *tags: str) -> str:
+    """A story inside elements without any names, one in another."""
+    return "".join(f"<{tag}>" for tag in tags) + story + "".join(f"</{tag}>" for tag in reversed(tags))
+
+
 _TALK = f"<h3>Comments</h3><div class='comment'><p>Anna wrote:</p><p>{_LONG}</p></div><div class='comment reply'><p>{_MID}</p></div>"
 _FORM = '<form data-main="0"><p>Your email address</p><label>Name</label><input name="q"><p>Subscribe to our letter</p></form>'
 
-LABELLED_PAGES = (
+#: Pages that tell the article by its place and text alone, since no element around it has a name.
+_PLAIN_PAGES = tuple(
+    _page(_off("nav", "", _BARE_LINKS), _inside(story, *tags), _off("div", "comments", _TALK), _off("footer", "", f"<p>{_MID}</p>"))
+    for tags in (("div",), ("div", "div"), ("div", "div", "div"), ("section",), ("div", "section"), ("table", "tbody", "tr", "td"))
+    for story in (_STORY, _RICH, _STEPS, _DIVS)
+) + tuple(_page(f"<div>{part}</div>") for part in (f"<p>{_LONG}</p>", f"<p>{_MID}</p>", f"<h1>Rivers</h1><p>{_MID}</p>", _LONG))
+
+LABELLED_PAGES = _PLAIN_PAGES + (
     _page(_off("nav"), _off("div", "ad", _MID), f"<article>{_STORY}</article>", _off("footer", "", "All rights reserved")),
     _page(_off("header", "site header", f"<h1>The Daily</h1>{_LINKS}"), f"<main><article>{_RICH}</article></main>",
           _off("aside", "sidebar", f"<h3>Most read</h3>{_LINKS}<p>{_LONG}</p>"), _off("footer")),
