@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexirank.functions import SPACE_CLASS, raw_words, strip_spaces, utc_date
+from lexirank.functions import SPACE_CLASS, lower_full, raw_words, strip_spaces, utc_date
+from lexirank.operators.corpus import gap_free_ids
 from lexirank.operators.index import with_lemma
 from lexirank.operators.lexicon import Lexicon
 from lexirank.operators.search import text_pieces
@@ -15,8 +18,8 @@ REQUEST_COLUMNS = ["request_id", "received_at", "mode_norm", "terms", "query_tex
 DEFAULT_K = 10
 
 
-def normalize_requests(search_log: DataFrame) -> DataFrame:
-    """One clean row per request_id: mode_norm, terms, query_text, k_eff.
+def normalize_requests(search_log: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One clean row per request_id: mode_norm, terms, query_text, k_eff and the columns to ``keep``.
 
     Retries are identical rows and collapse map-side. ``mode_norm`` is the
     trimmed, lower-cased mode when it is 'terms' or 'text', else NULL.
@@ -43,6 +46,7 @@ def normalize_requests(search_log: DataFrame) -> DataFrame:
             ).alias("terms"),
             F.when(F.col("mode_norm") == "text", F.coalesce("query_text", F.lit(""))).alias("query_text"),
             k_eff.alias("k_eff"),
+            *keep,
         )
     )
 
@@ -93,6 +97,33 @@ def popular_queries(requests: DataFrame, n: int = 100) -> DataFrame:
     )
 
 
+def next_queries(search_log: DataFrame, k: int = 5) -> DataFrame:
+    """query, rank, next_query, sessions: what searchers ask next in the same session, the ``k`` most common per query.
+
+    Queries are compared by their lower-cased words. The whole log is numbered
+    in session order and every request is joined with the next number, so a
+    session with very many requests is spread over all tasks.
+    """
+    asked = F.when(F.col("mode_norm") == "terms", F.array_join("terms", " ")).otherwise(F.col("query_text"))
+    order = ["session_id", "received_at", "request_id", "query"]
+    queries = (
+        normalize_requests(search_log, keep=["session_id"])
+        .filter(F.col("mode_norm").isNotNull())
+        .withColumn("query", F.array_join(raw_words(lower_full(asked)), " "))
+        .filter("query != ''")
+    )
+    numbered = gap_free_ids(queries.select(*order), order, "place")
+    following = numbered.select("session_id", (F.col("place") - 1).alias("place"), F.col("query").alias("next_query"))
+    steps = numbered.join(following, ["place", "session_id"]).filter("query != next_query")
+    counted = steps.groupBy("query", "next_query").agg(F.count_distinct("session_id").alias("sessions"))
+    most_first = Window.partitionBy("query").orderBy(F.desc("sessions"), "next_query")
+    return (
+        counted.withColumn("rank", F.row_number().over(most_first))
+        .filter(F.col("rank") <= k)
+        .select("query", "rank", "next_query", "sessions")
+    )
+
+
 def search_log_quality(search_log: DataFrame) -> DataFrame:
     """Per UTC day of received_at: rows, requests, retries and counts of malformed requests."""
     per_request = search_log.groupBy("request_id").agg(

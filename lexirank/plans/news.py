@@ -14,7 +14,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexirank.operators import corpus, duplicates, edits, index, learn, lexicon, related, relevance, requests, search, spelling, stats
+from lexirank.operators import (
+    corpus,
+    duplicates,
+    edits,
+    endings,
+    index,
+    learn,
+    lexicon,
+    originality,
+    related,
+    relevance,
+    requests,
+    search,
+    spelling,
+    stats,
+    trends,
+)
 from lexirank.operators.lexicon import Lexicon
 from lexirank.session import checkpoint_dir, stable
 from lexirank.sources import read_table
@@ -97,6 +113,11 @@ def near_duplicate_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return duplicates.near_duplicate_clusters(news_documents(spark, folder))
 
 
+def text_originality(spark: SparkSession, folder: str, size: int = 8) -> DataFrame:
+    """How much of each document is reused from earlier ones, to tell original reporting from copied text."""
+    return originality.text_originality(news_documents(spark, folder), size)
+
+
 def late_file_report(spark: SparkSession, folder: str) -> DataFrame:
     return stats.late_file_report(read_table(spark, folder, "news_lines"))
 
@@ -198,6 +219,11 @@ def out_of_dictionary_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return stats.out_of_dictionary_tokens(news_documents(spark, folder), news_lexicon(spark, folder))
 
 
+def lemma_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """A lemma for words that the dictionary lacks, for editors who extend it."""
+    return endings.suggested_lemmas(out_of_dictionary_tokens(spark, folder), load_lemma_dictionary(spark, folder))
+
+
 def lemma_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return stats.lemma_coverage(_lines(spark, folder), news_lexicon(spark, folder))
 
@@ -243,6 +269,12 @@ def vocabulary_growth_by_day(spark: SparkSession, folder: str) -> DataFrame:
     return index.vocabulary_growth_by_day(_lines(spark, folder), news_lexicon(spark, folder))
 
 
+def trending_terms(spark: SparkSession, folder: str, k: int = 10, min_docs: int = 3) -> DataFrame:
+    """The terms that each day's documents use clearly more often than those of the four weeks before."""
+    docs, _, postings, _ = news_index(spark, folder)
+    return trends.trending_terms(docs, postings, k, min_docs)
+
+
 def dense_document_vectors(spark: SparkSession, folder: str, dims: Sequence[str] | None = None) -> DataFrame:
     docs, _, postings, norms = news_index(spark, folder)
     wanted = sorted(set(default_terms(spark, folder) if dims is None else dims))
@@ -346,6 +378,11 @@ def popular_queries(spark: SparkSession, folder: str) -> DataFrame:
     return requests.popular_queries(news_requests(spark, folder))
 
 
+def next_queries(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """Follow-up searches to offer after each query."""
+    return requests.next_queries(read_table(spark, folder, "search_log"), k)
+
+
 def search_log_quality(spark: SparkSession, folder: str) -> DataFrame:
     return requests.search_log_quality(read_table(spark, folder, "search_log"))
 
@@ -375,6 +412,11 @@ def orphan_line_edits(spark: SparkSession, folder: str) -> DataFrame:
     return edits.orphan_edits(news_documents(spark, folder), read_table(spark, folder, "line_edits"))
 
 
+def line_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of every document with the time it was valid, to look up the text of a past moment."""
+    return edits.line_history(news_documents(spark, folder), read_table(spark, folder, "line_edits"))
+
+
 # --- models ------------------------------------------------------------------------
 
 

@@ -655,3 +655,105 @@ SELECT request_id, judged, CASE WHEN ideal > 0 THEN c / ideal ELSE 0 END AS ndcg
        CASE WHEN ideal > 0 THEN i / ideal ELSE 0 END AS ndcg_idf
 FROM sums"""
 )
+
+TEXT_ORIGINALITY_SQL = (
+    "WITH" + _DOCS + r""",
+words AS (
+  SELECT doc_id, arrived_at, regexp_extract_all(lower(replace(text, 'İ', 'i' || chr(775))), """
+    + _WORD
+    + r""") AS w FROM docs
+),
+runs AS (
+  SELECT doc_id, arrived_at, unnest([array_to_string(w[i:i + 7], ' ') for i in range(1, len(w) - 6)]) AS run
+  FROM words WHERE len(w) >= 8
+),
+sourced AS (
+  SELECT doc_id, first_value(doc_id) OVER (PARTITION BY run ORDER BY arrived_at, doc_id) AS source FROM runs
+),
+counted AS (SELECT doc_id, source, count(*) AS n FROM sourced GROUP BY ALL),
+best AS (
+  SELECT doc_id, source AS source_doc FROM counted WHERE source <> doc_id
+  QUALIFY row_number() OVER (PARTITION BY doc_id ORDER BY n DESC, source) = 1
+)
+SELECT doc_id, sum(n)::BIGINT AS passages, coalesce(sum(n) FILTER (source <> counted.doc_id), 0)::BIGINT AS reused,
+       coalesce(sum(n) FILTER (source <> counted.doc_id), 0) / sum(n) AS share, any_value(source_doc) AS source_doc
+FROM counted LEFT JOIN best USING (doc_id) GROUP BY doc_id"""
+)
+
+LEMMA_SUGGESTIONS_SQL = (
+    "WITH" + _DOCS + "," + _LEXICON + _TOKENS + r""",
+unknown AS (
+  SELECT token, count(*)::BIGINT AS n FROM tok
+  WHERE regexp_matches(token, '\p{L}') AND token NOT IN (SELECT word FROM stop_words)
+    AND token NOT IN (SELECT form FROM lemmas) AND token NOT IN (SELECT lemma FROM lemmas)
+  GROUP BY token
+),
+cut AS (
+  SELECT form, lemma, list_max([i for i in range(1, least(len(form), len(lemma)) + 1) if form[:i] = lemma[:i]]) AS shared
+  FROM lemmas WHERE form <> lemma AND form[1] = lemma[1]
+),
+rules AS (SELECT form[shared + 1:] AS form_end, lemma[shared + 1:] AS lemma_end, count(*)::BIGINT AS support FROM cut GROUP BY 1, 2),
+split AS (SELECT token, n, unnest(range(1, len(token) + 1)) AS kept FROM unknown),
+made AS (
+  SELECT token, n, token[:kept] || lemma_end AS suggestion, support
+  FROM split JOIN rules ON token[kept + 1:] = form_end
+)
+SELECT token, n, suggestion, support FROM made WHERE suggestion IN (SELECT lemma FROM lemmas)
+QUALIFY row_number() OVER (PARTITION BY token ORDER BY support DESC, suggestion) = 1"""
+)
+
+TRENDING_TERMS_SQL = (
+    "WITH" + _DOCS + "," + _LEXICON + "," + _INDEX + r""",
+dated AS (SELECT doc_id, (arrived_at AT TIME ZONE 'UTC')::DATE AS day FROM docs),
+days AS (SELECT day, count(*) AS n FROM dated GROUP BY day),
+spans AS (SELECT d.day, d.n, sum(e.n) AS m FROM days d JOIN days e ON e.day BETWEEN d.day - 28 AND d.day - 1 GROUP BY d.day, d.n),
+used AS (SELECT day, term, count(*) AS docs FROM postings JOIN dated USING (doc_id) GROUP BY day, term),
+compared AS (
+  SELECT u.day, u.term, u.docs, coalesce(sum(e.docs), 0) AS docs_before
+  FROM used u LEFT JOIN used e ON e.term = u.term AND e.day BETWEEN u.day - 28 AND u.day - 1
+  WHERE u.docs >= 3 GROUP BY u.day, u.term, u.docs
+),
+shares AS (
+  SELECT *, docs / n AS now, docs_before / m AS earlier, (docs + docs_before) / (n + m) AS p FROM compared JOIN spans USING (day)
+),
+scored AS (SELECT *, (now - earlier) / sqrt(p * (1 - p) * (1 / n + 1 / m)) AS score FROM shares WHERE now > earlier)
+SELECT day, row_number() OVER (PARTITION BY day ORDER BY round(score, 6) DESC, term)::INTEGER AS rank, term,
+       docs::BIGINT AS docs, docs_before::BIGINT AS docs_before, score
+FROM scored QUALIFY rank <= 10"""
+)
+
+NEXT_QUERIES_SQL = (
+    "WITH" + _REQUESTS + r""",
+sessions AS (SELECT DISTINCT request_id, session_id FROM search_log),
+asked AS (
+  SELECT request_id, received_at, session_id,
+         array_to_string(regexp_extract_all(lower(replace(CASE mode_norm WHEN 'terms' THEN array_to_string(terms, ' ') ELSE query_text END,
+           'İ', 'i' || chr(775))), '[^\t-\r\x1c-\x1f\x85\p{Z}]+'), ' ') AS query
+  FROM requests JOIN sessions USING (request_id) WHERE mode_norm IS NOT NULL
+),
+steps AS (
+  SELECT session_id, query, lead(query) OVER (PARTITION BY session_id ORDER BY received_at, request_id) AS next_query
+  FROM asked WHERE query <> ''
+),
+counted AS (SELECT query, next_query, count(DISTINCT session_id)::BIGINT AS sessions FROM steps WHERE query <> next_query GROUP BY 1, 2)
+SELECT query, row_number() OVER (PARTITION BY query ORDER BY sessions DESC, next_query)::INTEGER AS rank, next_query, sessions
+FROM counted QUALIFY rank <= 5"""
+)
+
+LINE_HISTORY_SQL = (
+    "WITH" + _DOCS + _EDITED + r""",
+changes AS (
+  SELECT doc_id, arrived_at AS since, NULL::TIMESTAMPTZ AS edited_at, NULL::BIGINT AS edit_id, 'deliver' AS act, text FROM docs
+  UNION ALL
+  SELECT doc_id, greatest(edited_at, arrived_at), edited_at, edit_id, CASE WHEN e.action ILIKE '%delete%' THEN 'delete' ELSE 'replace' END,
+         coalesce(e.text, '')
+  FROM valid_edits e JOIN docs USING (file_name, line_no)
+),
+counting AS (
+  SELECT * FROM changes
+  QUALIFY row_number() OVER (PARTITION BY doc_id, since ORDER BY edit_id IS NULL, edited_at DESC NULLS LAST, edit_id DESC) = 1
+),
+ended AS (SELECT *, lead(since) OVER (PARTITION BY doc_id ORDER BY since) AS valid_to FROM counting)
+SELECT doc_id, row_number() OVER (PARTITION BY doc_id ORDER BY since)::INTEGER AS version, text, since AS valid_from, valid_to, edit_id
+FROM ended WHERE act <> 'delete'"""
+)

@@ -59,6 +59,11 @@ CASES = [
     ("orphan_line_edits", news.orphan_line_edits, news_sql.ORPHAN_LINE_EDITS_SQL),
     ("outlet_exposure", news.outlet_exposure, news_sql.OUTLET_EXPOSURE_SQL),
     ("search_quality_evaluation", news.search_quality_evaluation, news_sql.SEARCH_QUALITY_EVALUATION_SQL),
+    ("text_originality", news.text_originality, news_sql.TEXT_ORIGINALITY_SQL),
+    ("lemma_suggestions", news.lemma_suggestions, news_sql.LEMMA_SUGGESTIONS_SQL),
+    ("trending_terms", news.trending_terms, news_sql.TRENDING_TERMS_SQL),
+    ("next_queries", news.next_queries, news_sql.NEXT_QUERIES_SQL),
+    ("line_history", news.line_history, news_sql.LINE_HISTORY_SQL),
     ("benchmark_text_search", collection.benchmark_text_search, collection_sql.BENCHMARK_TEXT_SEARCH_SQL),
     ("documents_word_count", collection.documents_word_count, collection_sql.DOCUMENTS_WORD_COUNT_SQL),
     ("documents_term_search", collection.documents_term_search, collection_sql.DOCUMENTS_TERM_SEARCH_SQL),
