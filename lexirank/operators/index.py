@@ -29,6 +29,8 @@ from lexirank.operators.lexicon import Lexicon
 from lexirank.session import stable
 
 POSTINGS_COLUMNS = ["doc_id", "term", "tf", "norm2"]
+# Numbered documents lie in the task of their file and line, where their text was read.
+PLACE_COLUMNS = ["file_name", "line_no"]
 
 
 def lowercase(docs: DataFrame) -> DataFrame:
@@ -100,12 +102,13 @@ def lemmatized_tokens(docs: DataFrame, lex: Lexicon) -> DataFrame:
     return occ.select("doc_id", "pos", "token", "lemma", "is_stop")
 
 
-def term_counts(docs: DataFrame, lex: Lexicon, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """keys, term, tf, has_content for every lemma of every document, or of every group of them with the same ``keys``.
+def _place(docs: DataFrame) -> list[str]:
+    """Columns that fix where a document lies; grouping by them too counts its terms there, without a shuffle."""
+    return PLACE_COLUMNS if {"doc_id", *PLACE_COLUMNS} <= set(docs.columns) else []
 
-    ``has_content`` is true when some non-stop token of the group gives the
-    term. One shuffle, with map-side partial aggregation.
-    """
+
+def _placed_counts(docs: DataFrame, lex: Lexicon, keys: Sequence[str]) -> DataFrame:
+    """keys, term, tf, has_content: see :func:`term_counts`."""
     occ = docs.select(*keys, F.explode(tokens("text")).alias("token"))
     if lex.lemmas_broadcast:
         occ = occ.withColumn("_c", F.lit(1).cast("long"))
@@ -118,6 +121,22 @@ def term_counts(docs: DataFrame, lex: Lexicon, keys: Sequence[str] = ("doc_id",)
     )
 
 
+def term_counts(docs: DataFrame, lex: Lexicon, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """keys, term, tf, has_content for every lemma of every document, or of every group of them with the same ``keys``.
+
+    ``has_content`` is true when some non-stop token of the group gives the
+    term. Numbered documents are counted where their text lies; other groups
+    take one shuffle, with map-side partial aggregation.
+    """
+    place = _place(docs) if "doc_id" in keys else []
+    return _placed_counts(docs, lex, [*keys, *place]).drop(*place)
+
+
+def _stop_terms_in_vocabulary(counts: DataFrame, lex: Lexicon) -> DataFrame:
+    """term: the lemmas of stop words that some other token brings into V, no more than S has words."""
+    return counts.filter("has_content").select("term").join(lex.stop_terms_table(), "term", "left_semi").distinct()
+
+
 def restrict_to_vocabulary(counts: DataFrame, lex: Lexicon) -> DataFrame:
     """Keep the rows of ``counts`` whose term is in V (needs a has_content column).
 
@@ -125,14 +144,9 @@ def restrict_to_vocabulary(counts: DataFrame, lex: Lexicon) -> DataFrame:
     are found from the same rows and broadcast as a set no larger than S.
     ``counts`` is read twice, so callers pass a materialized table.
     """
-    stop_terms_in_v = (
-        counts.filter("has_content")
-        .select("term")
-        .join(lex.stop_terms_table(), "term", "left_semi")
-        .distinct()
-    )
+    in_v = _stop_terms_in_vocabulary(counts, lex).withColumn("_in_v", F.lit(True))
     return (
-        counts.join(F.broadcast(stop_terms_in_v.withColumn("_in_v", F.lit(True))), "term", "left")
+        counts.join(F.broadcast(in_v), "term", "left")
         .filter(F.col("has_content") | F.col("_in_v").isNotNull())
         .drop("_in_v")
     )
@@ -145,12 +159,30 @@ def with_norms(postings: DataFrame) -> DataFrame:
 
 
 def build_postings(docs: DataFrame, lex: Lexicon) -> DataFrame:
-    """The term-document matrix: doc_id, term, tf, norm2, one row per tf > 0 and term in V."""
-    # Written once, read by the vocabulary check and by the postings: the
-    # corpus is tokenized a single time.
-    counts = stable(term_counts(docs, lex))
-    kept = restrict_to_vocabulary(counts, lex)
-    return with_norms(kept.select("doc_id", "term", "tf")).select(*POSTINGS_COLUMNS)
+    """The term-document matrix: doc_id, term, tf, norm2, one row per tf > 0 and term in V.
+
+    The counts of a document are written as one row, so that its norm is
+    complete there once V is known, and no posting is shuffled for it. Terms
+    that only stop words give are kept apart, since they alone need a look at V.
+    """
+    keys = ["doc_id", *_place(docs)]
+    content, entry = F.col("has_content"), F.struct("term", "tf")
+    whole = stable(
+        _placed_counts(docs, lex, keys)
+        .groupBy(*keys)
+        .agg(
+            F.collect_list(F.when(content, entry)).alias("entries"),
+            F.collect_list(F.when(~content, entry)).alias("doubtful"),
+            F.coalesce(F.sum(F.when(content, F.col("tf") * F.col("tf"))), F.lit(0)).alias("norm2"),
+        )
+        .select("doc_id", "entries", "doubtful", "norm2")
+    )
+    counts = whole.select(F.explode("entries.term").alias("term"), F.lit(True).alias("has_content"))
+    in_v = _stop_terms_in_vocabulary(counts, lex).agg(F.collect_set("term").alias("_in_v"))
+    more = F.filter("doubtful", lambda e: F.array_contains("_in_v", e["term"]))
+    rows = whole.crossJoin(F.broadcast(in_v)).select("doc_id", "norm2", "entries", more.alias("more"))
+    norm2 = F.aggregate("more", F.col("norm2"), lambda total, e: total + e["tf"] * e["tf"])
+    return rows.select("doc_id", norm2.alias("norm2"), F.inline(F.concat("entries", "more"))).select(*POSTINGS_COLUMNS)
 
 
 def build_search_tables(docs: DataFrame, lex: Lexicon) -> tuple[DataFrame, DataFrame]:
@@ -220,14 +252,16 @@ def dense_vectors(docs: DataFrame, postings: DataFrame, dims: Sequence[str]) ->
 
 def running_term_count(docs: DataFrame, lex: Lexicon) -> DataFrame:
     """doc_id, pos, term, n: occurrences of a V term so far in its document, at each occurrence."""
-    occ = lemmatized_tokens(docs, lex).withColumnRenamed("lemma", "term")
+    place = _place(docs)
+    occ = docs.select("doc_id", *place, F.posexplode(tokens("text")).alias("pos", "token"))
+    occ = with_stop_flag(with_lemma(occ, "token", lex, "term"), "token", lex)
     so_far = (
-        Window.partitionBy("doc_id", "term")
+        Window.partitionBy("doc_id", *place, "term")
         .orderBy("pos")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     counted = stable(
-        occ.withColumn("n", F.count(F.lit(1)).over(so_far)).withColumn("has_content", ~F.col("is_stop"))
+        occ.withColumn("n", F.count(F.lit(1)).over(so_far)).select("doc_id", "pos", "term", "n", (~F.col("is_stop")).alias("has_content"))
     )
     kept = restrict_to_vocabulary(counted, lex)
     return kept.select("doc_id", "pos", "term", "n")
