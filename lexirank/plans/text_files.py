@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexirank.operators import index, lexicon, search
+from lexirank.operators.corpus import tasks_for_text
 from lexirank.outputs import write_once
 from lexirank.session import stable
 from lexirank.sources.files import read_indexed_corpus
@@ -28,7 +29,7 @@ def search_text_files(
         F.lit("lemmas").alias("dict_name"), F.col("doc_id").alias("line_no"), F.col("text").alias("line")
     )
     lex = lexicon.build_lexicon(stop, lines, ("stop",), ("lemmas",))
-    postings, norms = index.build_search_tables(docs, lex)
+    postings, norms = index.build_search_tables(docs.repartition(tasks_for_text(docs), "doc_id"), lex)
     hits = search.keyword_search(postings, terms, k, norms)
     found = search.attach_text(hits, docs, ("text",)).select("rank", "doc_id", "score", "text")
     return write_once(spark, found, out_dir)
