@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexirank.operators import index, search, stats
+from lexirank.operators import corpus, index, search, stats
 from lexirank.operators.lexicon import Lexicon
 from lexirank.session import stable
 from lexirank.sources import read_table
@@ -42,8 +42,9 @@ def collection_lexicon(spark: SparkSession) -> Lexicon:
 
 def collection_index(spark: SparkSession, folder: str) -> tuple[DataFrame, Lexicon, DataFrame, DataFrame]:
     """(documents, lexicon, postings, norms) of the collection, postings materialized."""
-    # A small Parquet file may arrive as one partition; spread it before tokenizing.
-    docs = collection_documents(spark, folder).repartition("doc_id")
+    # A small Parquet file may arrive as one partition, and a task must hold the counts of its texts.
+    docs = collection_documents(spark, folder)
+    docs = docs.repartition(corpus.tasks_for_text(docs), "doc_id")
     lex = collection_lexicon(spark)
     postings, _ = index.build_search_tables(docs, lex)
     postings = stable(postings)
@@ -65,8 +66,8 @@ def benchmark_text_search(spark: SparkSession, folder: str, k: int = 10) -> Data
     items = read_table(spark, folder, "benchmark").select(
         F.col("item_id").alias("qid"), F.coalesce("text", F.lit("")).alias("text")
     )
-    qvec = search.in_vocabulary(search.text_query_vector(items, lex), postings)
-    hits = search.rank_hits(search.cosine_scores(postings, qvec, norms=norms), k)
+    limits = items.select("qid", F.lit(k).alias("max_k")).distinct()
+    hits = search.best_hits(search.text_query_vector(items, lex), limits, postings, norms=norms)
     return hits.select(F.col("qid").alias("item_id"), "rank", "doc_id", "score")
 
 

@@ -1,4 +1,4 @@
-"""Index builds shuffle documents, not their far more numerous postings."""
+"""Searches and index builds shuffle documents, not the far more numerous postings or pairs of queries and documents."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from lexirank.operators import corpus, index
+from lexirank.operators import corpus, index, search
 from lexirank.operators.lexicon import Lexicon
 
 
@@ -43,6 +43,24 @@ def test_terms_are_counted_where_the_document_lies(spark):
     assert [tuple(r) for r in running] == [(0, 1, "casa", 1), (0, 2, "uno", 1), (0, 3, "casa", 2), (2, 0, "uno", 1), (2, 1, "casa", 1)]
 
 
+def test_many_queries_are_scored_without_shuffling_their_pairs(spark, monkeypatch):
+    monkeypatch.setattr(search, "MATCHES_PER_TASK", 50)
+    postings = spark.range(200).select(
+        F.col("id").alias("doc_id"), F.explode(F.array(F.lit("a"), F.concat(F.lit("t"), F.col("id") % 7))).alias("term"),
+        (F.col("id") % 5 + 1).alias("tf"),
+    ).withColumn("tf", F.when(F.col("term") == "a", F.col("tf")).otherwise(F.lit(2)))
+    norms = index.document_norms(postings)
+    wanted = spark.createDataFrame([(1, "a", 1), (2, "a", 1), (2, "t3", 2), (3, "none", 1)], "qid BIGINT, term STRING, weight BIGINT")
+    limits = spark.createDataFrame([(1, 3), (2, 150), (3, 5)], "qid BIGINT, max_k INT")
+    hits = search.best_hits(wanted, limits, postings, norms=norms)
+    assert not [k for k in shuffle_keys(hits) if {"qid", "doc_id"} <= k]
+    scores = search.cosine_scores(postings, search.in_vocabulary(wanted, postings), norms=norms)
+    plain = search.rank_hits(scores, 150).join(limits, "qid").filter("rank <= max_k")
+    columns = ["qid", "rank", "doc_id", F.round("score", 9)]
+    assert sorted(map(tuple, hits.select(*columns).collect())) == sorted(map(tuple, plain.select(*columns).collect()))
+    assert hits.groupBy("qid").count().orderBy("qid").collect() == [(1, 3), (2, 150)]
+
+
 def test_long_texts_are_dealt_to_more_tasks(spark, monkeypatch):
     monkeypatch.setattr(corpus, "CHARACTERS_PER_TASK", 100)
     lines = spark.createDataFrame([("x" * 50,)] * 40, "text STRING")
