@@ -178,9 +178,9 @@ def build_postings(docs: DataFrame, lex: Lexicon) -> DataFrame:
         .select("doc_id", "entries", "doubtful", "norm2")
     )
     counts = whole.select(F.explode("entries.term").alias("term"), F.lit(True).alias("has_content"))
-    in_v = _stop_terms_in_vocabulary(counts, lex).agg(F.collect_set("term").alias("_in_v"))
-    more = F.filter("doubtful", lambda e: F.array_contains("_in_v", e["term"]))
-    rows = whole.crossJoin(F.broadcast(in_v)).select("doc_id", "norm2", "entries", more.alias("more"))
+    in_v = [r["term"] for r in _stop_terms_in_vocabulary(counts, lex).collect()]  # no more than S has words
+    more = F.filter("doubtful", lambda e: e["term"].isin(in_v))
+    rows = whole.select("doc_id", "norm2", "entries", more.alias("more"))
     norm2 = F.aggregate("more", F.col("norm2"), lambda total, e: total + e["tf"] * e["tf"])
     return rows.select("doc_id", norm2.alias("norm2"), F.inline(F.concat("entries", "more"))).select(*POSTINGS_COLUMNS)
 
