@@ -65,3 +65,21 @@ def test_long_texts_are_dealt_to_more_tasks(spark, monkeypatch):
     monkeypatch.setattr(corpus, "CHARACTERS_PER_TASK", 100)
     lines = spark.createDataFrame([("x" * 50,)] * 40, "text STRING")
     assert corpus.tasks_for_text(lines) == 21
+
+
+def test_more_queries_do_not_mean_more_groups_of_documents(spark, monkeypatch):
+    monkeypatch.setattr(search, "MATCHES_PER_TASK", 50)
+    monkeypatch.setattr(search, "HITS_AT_ONCE", 20)
+    # Few different norms, so that most documents tie; 1 / 128 lies halfway between two rounded scores.
+    postings = spark.range(300).select(
+        F.col("id").alias("doc_id"), F.lit("a").alias("term"), F.lit(1).alias("tf"),
+        F.element_at(F.array(*[F.lit(n) for n in (1, 16383, 16384, 16385)]), (F.col("id") % 4 + 1).cast("int")).cast("long").alias("norm2"),
+    )
+    queries = spark.range(60).select(F.col("id").alias("qid"), F.lit("a").alias("term"), F.lit(1).alias("weight"))
+    limits = queries.select("qid", (F.col("qid") * 4 + 1).cast("int").alias("max_k"))
+    hits = search.best_hits(queries, limits, postings)
+    tasks = re.findall(r"(\d+)\), REPARTITION_BY_NUM", hits._jdf.queryExecution().executedPlan().toString())
+    assert tasks and max(map(int, tasks)) <= 1 + 2 * spark.sparkContext.defaultParallelism
+    plain = search.rank_hits(search.cosine_scores(postings, queries).join(limits, "qid"), F.col("max_k"))
+    columns = ["qid", "rank", "doc_id", "score"]
+    assert sorted(map(tuple, hits.select(*columns).collect())) == sorted(map(tuple, plain.select(*columns).collect()))
