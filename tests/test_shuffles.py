@@ -1,4 +1,4 @@
-"""Searches and index builds shuffle documents, not the far more numerous postings or pairs of queries and documents."""
+"""Searches, index builds and related terms shuffle documents, not the far more numerous postings or pairs of queries and documents."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from lexirank.operators import corpus, index, search
+from lexirank.operators import corpus, index, related, search
 from lexirank.operators.lexicon import Lexicon
 
 
@@ -83,3 +83,22 @@ def test_more_queries_do_not_mean_more_groups_of_documents(spark, monkeypatch):
     plain = search.rank_hits(search.cosine_scores(postings, queries).join(limits, "qid"), F.col("max_k"))
     columns = ["qid", "rank", "doc_id", "score"]
     assert sorted(map(tuple, hits.select(*columns).collect())) == sorted(map(tuple, plain.select(*columns).collect()))
+
+
+def test_related_terms_are_found_without_shuffling_pairs_of_terms(spark, monkeypatch):
+    monkeypatch.setattr(related, "TERMS_PER_BLOCK", 3)
+    monkeypatch.setattr(related, "PAIRS_AT_ONCE", 10)
+    counts = {d: {f"t{t}": 1 + (d * t) % 4 for t in range(17) if (d * 7 + t * t) % 5 < 2} for d in range(40)}
+    postings = spark.createDataFrame([(d, t, n) for d, held in counts.items() for t, n in held.items()], "doc_id BIGINT, term STRING, tf BIGINT")
+    found = related.related_terms(postings, k=4, min_docs=2)
+    assert not [k for k in shuffle_keys(found) if k in ({"a", "b"}, {"qid", "doc_id"})]
+
+    terms = sorted({t for held in counts.values() for t in held})
+    dot = lambda u, v: sum(held.get(u, 0) * held.get(v, 0) for held in counts.values())
+    expected = []
+    for u in terms:
+        cosines = [(v, dot(u, v) / (dot(u, u) * dot(v, v)) ** 0.5) for v in terms if v != u and dot(u, v)]
+        best = sorted(cosines, key=lambda c: (-round(c[1], 6), c[0]))[:4]
+        expected += [(u, rank, v, round(c, 9)) for rank, (v, c) in enumerate(best, 1)]
+    rows = found.withColumn("similarity", F.round("similarity", 9)).collect()
+    assert sorted(map(tuple, rows)) == sorted(expected)
