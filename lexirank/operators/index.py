@@ -158,16 +158,15 @@ def with_norms(postings: DataFrame) -> DataFrame:
     return postings.withColumn("norm2", F.sum(F.col("tf") * F.col("tf")).over(per_doc))
 
 
-def build_postings(docs: DataFrame, lex: Lexicon) -> DataFrame:
-    """The term-document matrix: doc_id, term, tf, norm2, one row per tf > 0 and term in V.
+def document_terms(docs: DataFrame, lex: Lexicon) -> DataFrame:
+    """doc_id, entries, doubtful, norm2: the term counts of each document as one row.
 
-    The counts of a document are written as one row, so that its norm is
-    complete there once V is known, and no posting is shuffled for it. Terms
-    that only stop words give are kept apart, since they alone need a look at V.
+    ``entries`` are in V, and norm2 is the sum of their squares. Terms that
+    only stop words of the document give are ``doubtful``, since they need a look at V.
     """
     keys = ["doc_id", *_place(docs)]
     content, entry = F.col("has_content"), F.struct("term", "tf")
-    whole = stable(
+    return (
         _placed_counts(docs, lex, keys)
         .groupBy(*keys)
         .agg(
@@ -177,6 +176,10 @@ def build_postings(docs: DataFrame, lex: Lexicon) -> DataFrame:
         )
         .select("doc_id", "entries", "doubtful", "norm2")
     )
+
+
+def postings_of(whole: DataFrame, lex: Lexicon) -> DataFrame:
+    """The term-document matrix from a stored table of :func:`document_terms`; no posting is shuffled for it."""
     counts = whole.select(F.explode("entries.term").alias("term"), F.lit(True).alias("has_content"))
     in_v = [r["term"] for r in _stop_terms_in_vocabulary(counts, lex).collect()]  # no more than S has words
     more = F.filter("doubtful", lambda e: e["term"].isin(in_v))
@@ -185,6 +188,15 @@ def build_postings(docs: DataFrame, lex: Lexicon) -> DataFrame:
     return rows.select("doc_id", norm2.alias("norm2"), F.inline(F.concat("entries", "more"))).select(*POSTINGS_COLUMNS)
 
 
+def build_postings(docs: DataFrame, lex: Lexicon) -> DataFrame:
+    """The term-document matrix: doc_id, term, tf, norm2, one row per tf > 0 and term in V.
+
+    The counts of a document are written as one row, so that its norm is
+    complete there once V is known.
+    """
+    return postings_of(stable(document_terms(docs, lex)), lex)
+
+
 def build_search_tables(docs: DataFrame, lex: Lexicon) -> tuple[DataFrame, DataFrame]:
     """(postings, norms) for scoring: doc_id, term, tf and doc_id, norm2.
 

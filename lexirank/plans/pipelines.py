@@ -18,6 +18,7 @@ from lexirank.functions import utc_date
 from lexirank.operators import corpus, edits, index, lexicon, requests, search
 from lexirank.operators.lexicon import Lexicon
 from lexirank.outputs import children, complete_attempt, is_complete, read_parts, write_attempt, write_once
+from lexirank.session import small_side
 from lexirank.sources import read_table
 
 __all__ = ["is_complete", "read_output"]
@@ -36,29 +37,35 @@ def read_output(spark: SparkSession, path: str) -> DataFrame:
 
 def ingest_corpus(spark: SparkSession, news_lines: DataFrame, out_dir: str) -> DataFrame:
     """Write the document table and the quarantine of empty lines; returns the documents."""
-    docs = corpus.documents(news_lines)
-    stored = write_once(spark, docs.select(*corpus.DOCUMENT_COLUMNS), f"{out_dir}/documents")
-    write_once(spark, corpus.quarantine(docs), f"{out_dir}/quarantine")
+    stored = write_once(spark, corpus.corpus_table(news_lines), f"{out_dir}/documents")
+    # Only the few lines without text are looked up again, since the document table has '' for null.
+    key = ["file_name", "line_no"]
+    nulls = news_lines.filter(F.col("text").isNull()).select(*key, F.lit(True).alias("_null_text")).distinct()
+    empty = stored.filter(F.col("status") == "empty").join(nulls, key, "left")
+    write_once(spark, corpus.quarantine(empty), f"{out_dir}/quarantine")
     return stored
 
 
 # --- index -------------------------------------------------------------------------
 
 
+def _document_terms(docs: DataFrame, lex: Lexicon) -> DataFrame:
+    """The term counts of stored documents, whose texts are dealt to tasks so that their far more numerous counts need not be."""
+    return index.document_terms(docs.select("doc_id", "text").repartition(corpus.tasks_for_text(docs), "doc_id"), lex)
+
+
 def build_index(spark: SparkSession, docs: DataFrame, lex: Lexicon, out_dir: str) -> DataFrame:
     """Write counts, postings, vocabulary and norms; returns the postings.
 
-    ``counts`` keeps every (document, lemma) count with its has_content
-    flag, stop-only lemmas included, so later updates can re-derive V.
+    ``counts`` keeps the counts of every lemma as one row for each document,
+    stop-only lemmas included, so later updates can re-derive V.
     """
-    counts = write_once(spark, index.term_counts(docs, lex), f"{out_dir}/counts")
+    counts = write_once(spark, _document_terms(docs, lex), f"{out_dir}/counts")
     return publish_index(spark, counts, lex, out_dir)
 
 
 def publish_index(spark: SparkSession, counts: DataFrame, lex: Lexicon, out_dir: str, version: str = "0") -> DataFrame:
-    kept = index.restrict_to_vocabulary(counts, lex)
-    postings = index.with_norms(kept.select("doc_id", "term", "tf")).select(*index.POSTINGS_COLUMNS)
-    stored = write_once(spark, postings, f"{out_dir}/postings/v={version}")
+    stored = write_once(spark, index.postings_of(counts, lex), f"{out_dir}/postings/v={version}")
     write_once(spark, index.vocabulary(stored), f"{out_dir}/vocabulary/v={version}")
     write_once(spark, index.document_norms(stored), f"{out_dir}/norms/v={version}")
     return stored
@@ -91,8 +98,9 @@ def update_index(
         earlier = sorted((p for p in _applied_batches(spark, out_dir) if batch_order(p) < batch_order(batch)), key=batch_order)
         base = f"{out_dir}/counts_after/batch={earlier[-1]}" if earlier else f"{out_dir}/counts"
         current = read_output(spark, base)
-        keep = current.join(changed_ids.select("doc_id"), "doc_id", "left_anti")
-        fresh = index.term_counts(docs_after.join(changed_ids.select("doc_id"), "doc_id", "left_semi"), lex)
+        changed, _ = small_side(changed_ids.select("doc_id"))
+        keep = current.join(changed, "doc_id", "left_anti")
+        fresh = _document_terms(docs_after.join(changed, "doc_id", "left_semi"), lex)
         write_once(spark, keep.unionByName(fresh), target)
     counts = read_output(spark, target)
     return publish_index(spark, counts, lex, out_dir, f"after-{batch}")
